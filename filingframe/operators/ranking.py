@@ -27,11 +27,11 @@ def bucket_offsets(df: DataFrame, u_col: str, n_buckets: int, partition_cols: Se
     The result has at most ``n_buckets`` rows per partition key.
     """
     counts = (df.select(*partition_cols, _bucket(F.col(u_col), n_buckets).alias("__bucket"))
-              .groupBy(*partition_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n")))
+              .groupBy(*partition_cols, "__bucket").agg(F.count(F.lit(1)).alias("__bn")))
     w = Window.partitionBy(*partition_cols).orderBy("__bucket")
     return (counts
-            .withColumn("__offset", F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("__total", F.sum("__n").over(Window.partitionBy(*partition_cols))))
+            .withColumn("__offset", F.coalesce(F.sum("__bn").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("__total", F.sum("__bn").over(Window.partitionBy(*partition_cols))))
 
 
 def rank_by_uniform(df: DataFrame, u_col: str, tiebreak: Sequence[str], rank_col: str = "rank",
@@ -55,7 +55,7 @@ def rank_by_uniform(df: DataFrame, u_col: str, tiebreak: Sequence[str], rank_col
         ranked = ranked.where(F.col(rank_col) < limit)
     if total_col:
         ranked = ranked.withColumn(total_col, F.col("__total"))
-    return ranked.drop("__bucket", "__n", "__offset", "__total")
+    return ranked.drop("__bucket", "__bn", "__offset", "__total")
 
 
 def running_totals(df: DataFrame, u_col: str, sum_cols: Sequence[str], partition_cols: Sequence[str] = (),
