@@ -100,8 +100,8 @@ def parsed_documents(spark: SparkSession, data_dir: str, cat: Catalog | None = N
 
 def schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's schema version and the layout it selects."""
-    docs = tables.filing_docs(spark, data_dir).select("url", "xml").dropDuplicates(["url"])
     cat = _catalog(spark, data_dir)
+    docs = extract.spread(tables.filing_docs(spark, data_dir).select("url", "xml"), "url").dropDuplicates(["url"])
     parsed = docs.select("url", F.from_xml("xml", extract.xml_schema(cat), extract.XML_OPTIONS).alias("doc"))
     doc = F.col("doc")
     vtext = F.when(doc.isNotNull() & doc[extract.CORRUPT].isNull(), doc[extract.VERSION_ATTR])

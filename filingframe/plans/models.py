@@ -31,8 +31,9 @@ CLASSIFIER_VOCAB = 3000
 CLASSIFIER_TOKENS = 100
 REGRESSION_VOCAB = 5000
 REGRESSION_TOKENS = 100
-CLASSIFIER_REG = (0.001, 0.01, 0.1)
-TEXT_REG = (0.1, 1.0, 10.0, 100.0)
+CLASSIFIER_REG = (0.003, 0.03)
+TEXT_REG = (1.0, 10.0, 100.0)
+MAX_ITER = 100
 FLOAT_COLUMNS = ("percent_board_endowment", "percent_permanent_endowment", "percent_temporary_endowment")
 
 
@@ -109,7 +110,7 @@ def _numeric_stages(features: list[str], reg: float) -> list:
 def _text_stages(label: str, reg: float, prediction: str) -> list:
     return [CountVectorizer(inputCol="tokens", outputCol="text", vocabSize=REGRESSION_VOCAB),
             LinearRegression(featuresCol="text", labelCol=label, predictionCol=prediction,
-                             regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=200)]
+                             regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=MAX_ITER)]
 
 
 def _best_by_validation(fits, validation: DataFrame, predicted) -> PipelineModel:
@@ -147,10 +148,11 @@ class Regressor:
             self.text.write().save(f"{path}/text")
 
 
-def fit_variant(train: DataFrame, validation: DataFrame, variant: str, features: list[str]) -> Regressor:
-    """Fit one ablation variant, choosing ridge penalties by validation error."""
-    numeric = None
-    if variant in ("numeric", "both"):
+def fit_variant(train: DataFrame, validation: DataFrame, variant: str, features: list[str],
+                numeric: PipelineModel | None = None) -> Regressor:
+    """Fit one ablation variant, choosing ridge penalties by validation error. 'both' reuses a
+    numeric model when one is given."""
+    if variant in ("numeric", "both") and numeric is None:
         numeric = _best_by_validation(
             [lambda r=r: Pipeline(stages=_numeric_stages(features, r)).fit(train) for r in (0.0, 0.01, 0.1)],
             validation, F.col("predicted"))
@@ -164,7 +166,7 @@ def fit_variant(train: DataFrame, validation: DataFrame, variant: str, features:
     resid_train = numeric.transform(train).withColumn("__resid", F.col("n_employees") - F.col("predicted")).drop("predicted")
     val_base = numeric.transform(validation).withColumnRenamed("predicted", "__numeric")
     text = _best_by_validation(
-        [lambda r=r: Pipeline(stages=_text_stages("__resid", r, "__text")).fit(resid_train) for r in (0.01, *TEXT_REG)],
+        [lambda r=r: Pipeline(stages=_text_stages("__resid", r, "__text")).fit(resid_train) for r in TEXT_REG],
         val_base, F.col("__numeric") + F.col("__text"))
     return Regressor(numeric, text)
 
@@ -175,7 +177,8 @@ def ablation(split_rows: DataFrame, features: list[str]) -> dict[str, tuple[Regr
     train, val, test = (rows.where(F.col("split") == s) for s in ("train", "validation", "test"))
     out = {}
     for variant in ("numeric", "text", "both"):
-        model = fit_variant(train, val, variant, features)
+        base = out["numeric"][0].numeric if variant == "both" else None
+        model = fit_variant(train, val, variant, features, base)
         pred = model.predict(test).select("ein", F.col("n_employees").alias("actual"), "predicted")
         out[variant] = (model, pred)
     return out
@@ -225,7 +228,7 @@ class ClassifierRun:
 def _classifier_pipeline(reg: float) -> Pipeline:
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=CLASSIFIER_VOCAB)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
-                            elasticNetParam=0.0, maxIter=200, probabilityCol="probability")
+                            elasticNetParam=0.0, maxIter=MAX_ITER, probabilityCol="probability")
     return Pipeline(stages=[cv, lr])
 
 
