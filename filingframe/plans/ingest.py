@@ -63,12 +63,14 @@ INDEX_FORM_FILTER_SQL = f"SELECT * FROM ({INDEX_RECORDS_SQL}) WHERE form_type =
 
 def index_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index years in order with their record counts, all forms and full forms."""
-    return index.year_counts(records(spark, data_dir))
+    return index.year_counts(tables.index_chunks(spark, data_dir))
 
 
 INDEX_YEAR_COUNTS_SQL = f"""
-SELECT index_year, count(*)::BIGINT AS records, count(*) FILTER (WHERE form_type = '990')::BIGINT AS full_forms
-FROM ({INDEX_RECORDS_SQL}) GROUP BY index_year ORDER BY index_year
+WITH r AS ({INDEX_RECORDS_SQL}),
+c AS (SELECT index_year, count(*) AS records, count(*) FILTER (WHERE form_type = '990') AS full_forms FROM r GROUP BY index_year)
+SELECT y.index_year::INTEGER AS index_year, coalesce(c.records, 0)::BIGINT AS records, coalesce(c.full_forms, 0)::BIGINT AS full_forms
+FROM (SELECT DISTINCT index_year FROM index_chunks) y LEFT JOIN c ON c.index_year = y.index_year ORDER BY y.index_year
 """
 
 
@@ -114,7 +116,7 @@ def top_officer_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest officer pays of each readable, versioned document."""
     docs = parsed_documents(spark, data_dir)
     ok = (docs.where(F.col("readable") & F.col("version_year").isNotNull())
-          .where(~F.exists("raw_pay", lambda p: ~p.rlike(extract.INT_PATTERN))))
+          .where(~extract.bad_pay()))
     pays = extract.top_pays(F.col("raw_pay"))
     return ok.select("url", F.size("raw_pay").cast("bigint").alias("n_officers"),
                      *[p.alias(c) for p, c in zip(pays, OFFICER_COLUMNS)])
@@ -181,8 +183,11 @@ def verify_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Stored rows against full-form index records for every index year."""
+    chunk_years = tables.index_chunks(spark, data_dir).select(F.col("index_year").cast("int").alias("index_year")).distinct()
     idx = full_form_records(spark, data_dir).groupBy("index_year").agg(F.count(F.lit(1)).alias("index_records"))
+    idx = chunk_years.join(idx, "index_year", "left")
     stored = tables.filings(spark, data_dir).groupBy("index_year").agg(F.count(F.lit(1)).alias("stored_rows"))
+    # every side has one row per index year
     out = (idx.join(stored, "index_year", "full")
            .select("index_year",
                    F.coalesce("index_records", F.lit(0)).cast("bigint").alias("index_records"),
@@ -196,7 +201,8 @@ def reconcile_counts(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 
 RECONCILE_COUNTS_SQL = f"""
-WITH i AS (SELECT index_year, count(*) AS n FROM ({INDEX_RECORDS_SQL}) WHERE form_type = '990' GROUP BY index_year),
+WITH i0 AS (SELECT index_year, count(*) AS n FROM ({INDEX_RECORDS_SQL}) WHERE form_type = '990' GROUP BY index_year),
+i AS (SELECT y.index_year, coalesce(i0.n, 0) AS n FROM (SELECT DISTINCT index_year FROM index_chunks) y LEFT JOIN i0 ON i0.index_year = y.index_year),
 s AS (SELECT index_year, count(*) AS n FROM filings GROUP BY index_year)
 SELECT coalesce(i.index_year, s.index_year) AS index_year, coalesce(i.n, 0)::BIGINT AS index_records,
        coalesce(s.n, 0)::BIGINT AS stored_rows, (coalesce(s.n, 0) - coalesce(i.n, 0))::BIGINT AS difference,

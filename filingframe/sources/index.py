@@ -41,9 +41,15 @@ def full_forms(records: DataFrame, form: str = FULL_FORM) -> DataFrame:
     return records.where(F.col("form_type") == F.lit(form))
 
 
-def year_counts(records: DataFrame, form: str = FULL_FORM) -> DataFrame:
-    """Per index year: all records and full-form records, in year order."""
-    return (records.groupBy("index_year")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("form_type") == F.lit(form)).alias("full_forms"))
+def year_counts(chunks: DataFrame, form: str = FULL_FORM) -> DataFrame:
+    """Per index year with at least one landed piece: all records and full-form records, in
+    year order. A year whose pieces hold no records counts 0."""
+    counts = (scan_index(chunks).groupBy("index_year")
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.count_if(F.col("form_type") == F.lit(form)).alias("full_forms")))
+    years = chunks.select(F.col("index_year").cast("int").alias("index_year")).distinct()
+    # both sides have one row per index year
+    return (years.join(counts, "index_year", "left")
+            .select("index_year", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                    F.coalesce("full_forms", F.lit(0)).cast("bigint").alias("full_forms"))
             .orderBy("index_year"))

@@ -30,6 +30,7 @@ NO_VERSION = NEW_DOC.replace(' returnVersion="2014v5.0"', "")
 TRUNCATED = NEW_DOC[:300]
 EMPTY_NUMBER = NEW_DOC.replace("<VotingBoardMembersCnt>7</VotingBoardMembersCnt>", "<VotingBoardMembersCnt></VotingBoardMembersCnt>")
 COMMA_NUMBER = NEW_DOC.replace("3000000000", "3,000,000,000")
+HUGE_NUMBER = NEW_DOC.replace("3000000000", "99999999999999999999")
 
 
 @pytest.fixture(scope="module")
@@ -66,10 +67,11 @@ def test_first_match_and_layout_paths(parsed):
 
 
 def test_typed_rows_and_placeholders(spark, catalog, parsed):
-    docs = spark.createDataFrame([("new", NEW_DOC), ("old", OLD_DOC), ("empty", EMPTY_NUMBER), ("comma", COMMA_NUMBER)],
-                                 "url string, xml string")
+    docs = spark.createDataFrame([("new", NEW_DOC), ("old", OLD_DOC), ("empty", EMPTY_NUMBER), ("comma", COMMA_NUMBER),
+                                  ("huge", HUGE_NUMBER)], "url string, xml string")
     recs = spark.createDataFrame([(2015, 1, "012345678", "new"), (2015, 2, "012345678", "old"), (2015, 3, "99", "new"),
-                                  (2015, 4, "012345678", "gone"), (2015, 5, "012345678", "empty"), (2015, 6, "012345678", "comma")],
+                                  (2015, 4, "012345678", "gone"), (2015, 5, "012345678", "empty"), (2015, 6, "012345678", "comma"),
+                                  (2015, 7, "012345678", "huge")],
                                  "index_year int, index_pos long, ein string, url string")
     pairs = recs.join(extract.parse_documents(docs, catalog), "url", "left")
     rows = {r.index_pos: r for r in ingest.typed_filings(pairs, catalog).collect()}
@@ -82,7 +84,7 @@ def test_typed_rows_and_placeholders(spark, catalog, parsed):
     assert old.status == "ok" and [old.officer_0, old.officer_1, old.officer_2, old.officer_3, old.officer_4] == [52000, 900, 7, 5, 5]
     assert rows[3].status == "ein_mismatch" and rows[3].ein == "0"
     assert rows[4].status == "missing" and rows[4].ein == "0" and rows[4].mission == "0" and rows[4].n_board == 0
-    assert rows[5].status == "bad_number" and rows[6].status == "bad_number"
+    assert rows[5].status == "bad_number" and rows[6].status == "bad_number" and rows[7].status == "bad_number"
 
 
 def _catalog_rows(data_dir):
