@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingframe.catalog import OFFICER_COLUMNS, Catalog
 from filingframe.operators import extract
+from filingframe.session import shared_dir
 from filingframe.sources import documents, index, tables
 
 STATUS_OK = "ok"
@@ -267,6 +270,39 @@ def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_form_records(spark, data_dir).join(stored, ["index_year", "index_pos"], "left_anti")
 
 
+def _typed_rows_for(spark: SparkSession, data_dir: str, recs: DataFrame, cat: Catalog) -> DataFrame:
+    recs = recs.select("index_year", "index_pos", "ein", "url")
+    docs = parsed_documents(spark, data_dir, cat)
+    with_url = recs.where(F.col("url").isNotNull()).join(docs, "url", "left")
+    without_url = recs.where(F.col("url").isNull())
+    return typed_filings(with_url.unionByName(without_url, allowMissingColumns=True), cat)
+
+
+def append_new_filings(spark: SparkSession, data_dir: str, table_path: str) -> int:
+    """Append typed rows for the full-form index records that the filing table at
+    ``table_path`` does not hold yet, partitioned by index year; returns the rows added.
+
+    The anti join on the load position makes the job idempotent: a rerun, or a retry after a
+    failure, finds nothing left to add for the records already written.
+    """
+    from pyspark.sql.utils import AnalysisException
+    cat = _catalog(spark, data_dir)
+    recs = full_form_records(spark, data_dir)
+    try:
+        stored = spark.read.parquet(table_path).select("index_year", "index_pos")
+        recs = recs.join(stored, ["index_year", "index_pos"], "left_anti")
+    except AnalysisException:
+        pass
+    rows = _typed_rows_for(spark, data_dir, recs, cat)
+    staged_path = f"{shared_dir(spark)}/filingframe/append_new_filings/{uuid.uuid4().hex}"
+    rows.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    added = staged.count()
+    if added:
+        staged.write.mode("append").partitionBy("index_year").parquet(table_path)
+    return added
+
+
 def ingest_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed filing rows for every full-form index record not yet stored.
 
@@ -274,9 +310,4 @@ def ingest_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     the anti join on the load position then finds no new record.
     """
     cat = _catalog(spark, data_dir)
-    recs = new_records(spark, data_dir).select("index_year", "index_pos", "ein", "url")
-    docs = parsed_documents(spark, data_dir, cat)
-    with_url = recs.where(F.col("url").isNotNull()).join(docs, "url", "left")
-    without_url = recs.where(F.col("url").isNull())
-    pairs = with_url.unionByName(without_url, allowMissingColumns=True)
-    return typed_filings(pairs, cat)
+    return _typed_rows_for(spark, data_dir, new_records(spark, data_dir), cat)

@@ -53,3 +53,14 @@ def test_streaming_ingest_is_idempotent(spark, small_dir, tmp_path):
     start_document_ingest(spark, landing, cat, out, ck).awaitTermination()
     assert spark.read.parquet(out).count() == n
     assert len(os.listdir(out)) > 0
+
+
+def test_incremental_append_adds_nothing_on_rerun(spark, small_dir, tmp_path):
+    from filingframe.plans import ingest
+    table = str(tmp_path / "filings")
+    first = ingest.append_new_filings(spark, small_dir, table)
+    assert first == ingest.full_form_records(spark, small_dir).count()
+    assert ingest.append_new_filings(spark, small_dir, table) == 0
+    stored = spark.read.parquet(table)
+    assert stored.count() == first
+    assert stored.select("index_year", "index_pos").distinct().count() == first
