@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,10 +119,6 @@ def training_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH
     return batches(shifted_pairs(spark, data_dir, seed=seed), batch_size, seed + 7)
 
 
-def _years_frame(spark: SparkSession, years: Sequence[int]) -> DataFrame:
-    return spark.createDataFrame([(int(y),) for y in years], T.StructType([T.StructField("tax_year", T.IntegerType(), False)]))
-
-
 def word_shares(panel_df: DataFrame, words: Sequence[str], years: Sequence[int], length: int = SEQUENCE_LENGTH) -> DataFrame:
     """(word, tax_year, rows, with_word, share) for every word and year in the lists.
 
@@ -131,15 +127,14 @@ def word_shares(panel_df: DataFrame, words: Sequence[str], years: Sequence[int],
     the final join.
     """
     spark = panel_df.sparkSession
-    years_df = _years_frame(spark, years)
     words_arr = F.array(*[F.lit(w) for w in words])
     rows = (panel_df.where(F.col("tax_year").isin(*years))
             .select("tax_year", F.array_distinct(F.slice(tokenize(F.col("mission")), 1, length)).alias("toks")))
     totals = rows.groupBy("tax_year").agg(F.count(F.lit(1)).alias("rows"))
     hits = (rows.select("tax_year", F.explode(F.array_intersect("toks", words_arr)).alias("word"))
             .groupBy("tax_year", "word").agg(F.count(F.lit(1)).alias("with_word")))
-    words_df = spark.createDataFrame([(w,) for w in words], "word string")
-    grid = years_df.join(F.broadcast(words_df), how="cross") if len(words) else years_df
+    # every (year, word) pair of the two parameter lists
+    grid = spark.createDataFrame([(int(y), w) for y in years for w in words], "tax_year int, word string")
     out = (grid.join(F.broadcast(totals), "tax_year", "left").join(F.broadcast(hits), ["tax_year", "word"], "left")
            .select("word", "tax_year", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                    F.coalesce("with_word", F.lit(0)).cast("bigint").alias("with_word")))
@@ -193,16 +188,19 @@ def popularity_change(spark: SparkSession, data_dir: str, size: int = VOCAB_SIZE
     y0, y1 = years
     rows = (panel(spark, data_dir).where(F.col("tax_year").isin(y0, y1))
             .select("tax_year", F.array_distinct(F.slice(tokenize(F.col("mission")), 1, SEQUENCE_LENGTH)).alias("toks")))
-    totals = rows.groupBy().agg(F.count_if(F.col("tax_year") == y0).alias("n0"), F.count_if(F.col("tax_year") == y1).alias("n1"))
+    totals = rows.groupBy("tax_year").agg(F.count(F.lit(1)).alias("rows"))
     band = vocab.select("token", "token_id")
     hits = (rows.select("tax_year", F.explode("toks").alias("token"))
             .join(F.broadcast(band.select("token")), "token", "left_semi")
-            .groupBy("token").agg(F.count_if(F.col("tax_year") == y0).alias("c0"),
-                                  F.count_if(F.col("tax_year") == y1).alias("c1")))
-    p0 = F.when(F.col("n0") > 0, F.coalesce("c0", F.lit(0)) / F.col("n0"))
-    p1 = F.when(F.col("n1") > 0, F.coalesce("c1", F.lit(0)) / F.col("n1"))
-    # both totals form a single row
-    out = (band.join(F.broadcast(hits), "token", "left").join(F.broadcast(totals), how="cross")
+            .groupBy("token", "tax_year").agg(F.count(F.lit(1)).alias("hits")))
+    # shares per (token, year); the year totals have at most two rows
+    shares = (hits.join(F.broadcast(totals), "tax_year")
+              .select("token", "tax_year", (F.col("hits") / F.col("rows")).alias("share")))
+    wide = shares.groupBy("token").pivot("tax_year", [y0, y1]).agg(F.first("share"))
+    present = {r["tax_year"] for r in totals.collect()}
+    p0 = F.coalesce(F.col(str(y0)), F.lit(0.0)) if y0 in present else F.lit(None).cast("double")
+    p1 = F.coalesce(F.col(str(y1)), F.lit(0.0)) if y1 in present else F.lit(None).cast("double")
+    out = (band.join(F.broadcast(wide), "token", "left")
            .select("token", "token_id", p0.alias(f"p{y0}"), p1.alias(f"p{y1}")))
     change = F.when(F.col(f"p{y0}") > 0, (F.col(f"p{y1}") - F.col(f"p{y0}")) / F.col(f"p{y0}"))
     return out.withColumn("change", change).orderBy(F.asc_nulls_last("change"), "token")
@@ -218,6 +216,5 @@ def term_weights(spark: SparkSession, data_dir: str, n: int = CLOUD_SAMPLE, top:
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     best = counts.orderBy(F.desc("count"), F.asc("word")).limit(top)
     # a window over at most ``top`` rows
-    from pyspark.sql import Window
     return best.select("word", "count", (F.col("count") / F.max("count").over(Window.partitionBy())).alias("weight")
                        ).orderBy(F.desc("count"), F.asc("word"))

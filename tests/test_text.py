@@ -69,3 +69,18 @@ def test_term_weights_laws(spark, small_dir):
     assert rows[0].weight == 1.0
     assert all(a.weight >= b.weight for a, b in zip(rows, rows[1:]))
     assert not {r.word for r in rows} & {"the", "and", "of", "to"}
+
+
+def test_popularity_change_agrees_with_word_shares(spark, mid_dir):
+    from filingframe.plans.panel import panel
+    rows = text.popularity_change(spark, mid_dir).collect()
+    assert 0 < len(rows) <= 190
+    keys = [(r.change is None, r.change if r.change is not None else 0.0, r.token) for r in rows]
+    assert keys == sorted(keys)
+    pick = rows[:3] + rows[-3:]
+    shares = {(r.word, r.tax_year): r.share for r in
+              text.word_shares(panel(spark, mid_dir), [r.token for r in pick], [2010, 2018]).collect()}
+    for r in pick:
+        assert r.p2010 == shares[(r.token, 2010)] and r.p2018 == shares[(r.token, 2018)]
+        if r.p2010:
+            assert abs(r.change - (r.p2018 - r.p2010) / r.p2010) < 1e-12
