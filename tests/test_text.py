@@ -82,5 +82,7 @@ def test_popularity_change_agrees_with_word_shares(spark, mid_dir):
               text.word_shares(panel(spark, mid_dir), [r.token for r in pick], [2010, 2018]).collect()}
     for r in pick:
         assert r.p2010 == shares[(r.token, 2010)] and r.p2018 == shares[(r.token, 2018)]
-        if r.p2010:
+        if r.p2010 and r.p2018 is not None:
             assert abs(r.change - (r.p2018 - r.p2010) / r.p2010) < 1e-12
+        else:
+            assert r.change is None
