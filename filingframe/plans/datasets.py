@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingframe.catalog import Catalog
-from filingframe.functions.hashing import uniform
+from filingframe.functions.hashing import uniform, uniform_sql
 from filingframe.functions.numeric import signed_log
 from filingframe.operators.ranking import rank_by_uniform
 from filingframe.operators.sampling import DEFAULT_SEED, random_per_entity
@@ -93,6 +93,15 @@ def train_test_split(spark: SparkSession, data_dir: str, test: float = TEST_SHAR
     return assign_split(longest_mission_per_org(spark, data_dir), test, validation, "ein", seed).select("ein", "split")
 
 
+TRAIN_TEST_SPLIT_SQL = _LONGEST_CTE + f"""
+, ranked AS (SELECT ein, row_number() OVER (ORDER BY {uniform_sql(DEFAULT_SEED, "coalesce(ein, '')")}, ein) - 1 AS k,
+               count(*) OVER () AS n FROM longest),
+t AS (SELECT ein, k, ceil(0.2 * n) AS n_test, n - ceil(0.2 * n) AS rest FROM ranked)
+SELECT ein, CASE WHEN k < n_test THEN 'test' WHEN k < n_test + (rest - floor(0.9 * rest)) THEN 'validation'
+                 ELSE 'train' END AS split FROM t
+"""
+
+
 def label_counts(rows: DataFrame, label: str = "label") -> tuple[int, int]:
     """(negatives, positives): a two-number aggregate brought to the driver."""
     r = rows.agg(F.count_if(F.col(label) == 0).alias("neg"), F.count_if(F.col(label) == 1).alias("pos")).first()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingframe.catalog import OFFICER_COLUMNS
+from filingframe.functions.hashing import uniform_sql
 from filingframe.functions.numeric import log_count, row_max
 from filingframe.operators.histogram import histogram, uniform_edges
 from filingframe.operators.sampling import DEFAULT_SEED, random_per_entity, sample_fraction, sample_n
-from filingframe.plans.panel import category_expr, panel
+from filingframe.plans.panel import CATEGORY_FLAGS, CATEGORY_SQL, category_expr, panel
 from filingframe.plans.sql import clean_panel_cte, histogram_sql
 
 BOARD_EDGES = (-0.5, 1.0, 41)
@@ -107,6 +108,13 @@ def scatter_sample(spark: SparkSession, data_dir: str, fraction: float = 0.10, s
     return kept.select("ein", "tax_year", row_max(*OFFICER_COLUMNS).alias("highest_comp"), "total_revenue")
 
 
+_ROW_KEY_SQL = "concat_ws('|', coalesce(ein, ''), coalesce(tax_year::VARCHAR, ''))"
+SCATTER_SAMPLE_SQL = clean_panel_cte([*OFFICER_COLUMNS, "total_revenue"]) + f"""
+SELECT ein, tax_year, {_HIGHEST} AS highest_comp, total_revenue FROM panel
+WHERE {uniform_sql(DEFAULT_SEED, _ROW_KEY_SQL)} < 0.1
+"""
+
+
 def category_scatter_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                             seed: int = DEFAULT_SEED) -> DataFrame:
     """A 1% sample of cleaned filings with assets, program expense, category and log headcount."""
@@ -115,6 +123,13 @@ def category_scatter_sample(spark: SparkSession, data_dir: str, fraction: float
                        log_count(F.col("n_employees")).alias("log_employees"))
 
 
+CATEGORY_SCATTER_SAMPLE_SQL = clean_panel_cte(["total_assets", "program_expense", "n_employees", *CATEGORY_FLAGS]) + f"""
+SELECT ein, tax_year, total_assets, program_expense, {CATEGORY_SQL} AS category,
+       CASE WHEN n_employees >= 0 THEN ln(n_employees + 1) END AS log_employees
+FROM panel WHERE {uniform_sql(DEFAULT_SEED, _ROW_KEY_SQL)} < 0.01
+"""
+
+
 def entity_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """One cleaned filing per organization, chosen uniformly at random."""
     return random_per_entity(panel(spark, data_dir), "ein", ("tax_year",), seed)
@@ -126,6 +141,20 @@ def sample_missions(spark: SparkSession, data_dir: str, n: int = 30000, seed: in
     return sample_n(rows, n, ["ein"], seed + 1)
 
 
+def entity_rows_cte(columns: list[str]) -> str:
+    """SQL CTEs ``panel`` and ``entity`` (one random cleaned filing per EIN), as ``entity_rows``."""
+    u = uniform_sql(DEFAULT_SEED, _ROW_KEY_SQL)
+    return clean_panel_cte(columns) + f"""
+, entity AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ein ORDER BY {u}, tax_year) AS rn FROM panel) WHERE rn = 1)"""
+
+
+SAMPLE_MISSIONS_SQL = entity_rows_cte(["mission"]) + f"""
+SELECT ein, tax_year, mission FROM (
+  SELECT *, row_number() OVER (ORDER BY {uniform_sql(DEFAULT_SEED + 1, "coalesce(ein, '')")}, ein) AS k FROM entity)
+WHERE k <= 30000
+"""
+
+
 def pay_endowment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest officer pay against a positive current endowment."""
     return (panel(spark, data_dir).where(F.col("current_endowment") > 0)

@@ -14,7 +14,7 @@ from filingframe.operators import vocabulary as voc
 from filingframe.operators.ranking import rank_by_uniform
 from filingframe.operators.sampling import DEFAULT_SEED
 from filingframe.functions.hashing import uniform
-from filingframe.plans.explore import entity_rows, sample_missions
+from filingframe.plans.explore import entity_rows, entity_rows_cte, sample_missions
 from filingframe.plans.panel import panel
 from filingframe.plans.sql import clean_panel_cte
 
@@ -58,6 +58,16 @@ def mission_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCAB_SIZ
     return voc.build_vocabulary(entity_texts(spark, data_dir, seed), "tokens", size)
 
 
+MISSION_VOCABULARY_SQL = entity_rows_cte(["mission"]) + f"""
+, toks AS (SELECT unnest({TOKENS_SQL}) AS token FROM entity),
+c AS (SELECT token, count(*) AS freq FROM toks GROUP BY token),
+top AS (SELECT token, freq, row_number() OVER (ORDER BY freq DESC, token) AS k FROM c)
+SELECT 0 AS token_id, '' AS token, 0::BIGINT AS freq
+UNION ALL SELECT 1, '[UNK]', 0
+UNION ALL SELECT (k + 1)::INTEGER, token, freq::BIGINT FROM top WHERE k <= {VOCAB_SIZE - 2}
+"""
+
+
 def encode_missions(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH, size: int = VOCAB_SIZE,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Every cleaned mission as ``length`` vocabulary ids."""

@@ -31,6 +31,11 @@ CASES = {
     "segment_pay_histogram": (explore.segment_pay_histogram, explore.SEGMENT_PAY_HISTOGRAM_SQL),
     "top_pay_after_outlier": (explore.top_pay_after_outlier, explore.TOP_PAY_AFTER_OUTLIER_SQL),
     "pay_endowment_pairs": (explore.pay_endowment_pairs, explore.PAY_ENDOWMENT_PAIRS_SQL),
+    "scatter_sample": (explore.scatter_sample, explore.SCATTER_SAMPLE_SQL),
+    "category_scatter_sample": (explore.category_scatter_sample, explore.CATEGORY_SCATTER_SAMPLE_SQL),
+    "sample_missions": (explore.sample_missions, explore.SAMPLE_MISSIONS_SQL),
+    "mission_vocabulary": (text.mission_vocabulary, text.MISSION_VOCABULARY_SQL),
+    "train_test_split": (datasets.train_test_split, datasets.TRAIN_TEST_SPLIT_SQL),
     "tokenize_missions": (text.tokenize_missions, text.TOKENIZE_MISSIONS_SQL),
     "word_popularity": (text.word_popularity, text.WORD_POPULARITY_SQL),
     "word_trends": (text.word_trends, text.WORD_TRENDS_SQL),
