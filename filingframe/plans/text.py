@@ -58,14 +58,29 @@ def mission_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCAB_SIZ
     return voc.build_vocabulary(entity_texts(spark, data_dir, seed), "tokens", size)
 
 
-MISSION_VOCABULARY_SQL = entity_rows_cte(["mission"]) + f"""
+_VOCAB_CTES = f"""
 , toks AS (SELECT unnest({TOKENS_SQL}) AS token FROM entity),
 c AS (SELECT token, count(*) AS freq FROM toks GROUP BY token),
-top AS (SELECT token, freq, row_number() OVER (ORDER BY freq DESC, token) AS k FROM c)
+top AS (SELECT token, freq, row_number() OVER (ORDER BY freq DESC, token) AS k FROM c)"""
+_VOCAB_SELECT = f"""
 SELECT 0 AS token_id, '' AS token, 0::BIGINT AS freq
 UNION ALL SELECT 1, '[UNK]', 0
 UNION ALL SELECT (k + 1)::INTEGER, token, freq::BIGINT FROM top WHERE k <= {VOCAB_SIZE - 2}
 """
+MISSION_VOCABULARY_SQL = entity_rows_cte(["mission"]) + _VOCAB_CTES + _VOCAB_SELECT
+
+
+def _encoded_sql(rows_cte: str, length: int = SEQUENCE_LENGTH) -> str:
+    """CTEs ``vocab`` and ``encoded`` (ein, tax_year, ids) over the rows of ``rows_cte``."""
+    return entity_rows_cte(["mission"]) + _VOCAB_CTES + f"""
+, vocab AS ({_VOCAB_SELECT}),
+rows_in AS ({rows_cte}),
+p AS (SELECT ein, tax_year, {TOKENS_SQL}[1:{length}] AS toks FROM rows_in),
+e AS (SELECT ein, tax_year, unnest(toks) AS token, unnest(range(1, len(toks) + 1)) AS pos FROM p),
+l AS (SELECT e.ein, e.tax_year, list(coalesce(v.token_id, 1) ORDER BY e.pos) AS ids
+      FROM e LEFT JOIN vocab v ON v.token = e.token AND v.token_id > 1 GROUP BY e.ein, e.tax_year),
+encoded AS (SELECT p.ein, p.tax_year, list_resize(coalesce(l.ids, []::INTEGER[]), {length}, 0)::INTEGER[] AS ids
+            FROM p LEFT JOIN l ON l.ein = p.ein AND l.tax_year = p.tax_year)"""
 
 
 def encode_missions(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH, size: int = VOCAB_SIZE,
@@ -75,6 +90,11 @@ def encode_missions(spark: SparkSession, data_dir: str, length: int = SEQUENCE_L
     return voc.encode(tokenized_panel(spark, data_dir), "tokens", vocab, length, KEYS)
 
 
+ENCODE_MISSIONS_SQL = _encoded_sql("SELECT ein, tax_year, mission FROM panel") + """
+SELECT ein, tax_year, ids FROM encoded
+"""
+
+
 def decode_missions(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH, size: int = VOCAB_SIZE,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Encoded missions turned back into words."""
@@ -83,6 +103,15 @@ def decode_missions(spark: SparkSession, data_dir: str, length: int = SEQUENCE_L
     return voc.decode(encoded, "ids", vocab, KEYS)
 
 
+DECODE_MISSIONS_SQL = _encoded_sql("SELECT ein, tax_year, mission FROM panel") + """
+, d AS (SELECT ein, tax_year, unnest(ids) AS id, unnest(range(1, len(ids) + 1)) AS pos FROM encoded)
+SELECT enc.ein, enc.tax_year, coalesce(string_agg(v.token, ' ' ORDER BY d.pos), '') AS text
+FROM encoded enc LEFT JOIN d ON d.ein = enc.ein AND d.tax_year = enc.tax_year AND d.id <> 0
+LEFT JOIN vocab v ON v.token_id = d.id
+GROUP BY enc.ein, enc.tax_year
+"""
+
+
 def encoded_entity_texts(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH, size: int = VOCAB_SIZE,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """The texts the vocabulary was fitted on (one per organization), encoded."""
@@ -97,12 +126,30 @@ def transition_probabilities(spark: SparkSession, data_dir: str, length: int = S
     return voc.transitions(encoded_entity_texts(spark, data_dir, length, size, seed), "ids")
 
 
+_ENTITY_ENCODED = _encoded_sql("SELECT ein, tax_year, mission FROM entity")
+_TRANSITIONS_CTE = _ENTITY_ENCODED + f"""
+, pairs AS (SELECT unnest(ids[1:{SEQUENCE_LENGTH - 1}]) AS src, unnest(ids[2:{SEQUENCE_LENGTH}]) AS dst FROM encoded),
+trans AS (SELECT src, dst, count(*) AS n FROM pairs GROUP BY src, dst)"""
+TRANSITION_PROBABILITIES_SQL = _TRANSITIONS_CTE + """
+SELECT src::INTEGER AS src, dst::INTEGER AS dst, n::BIGINT AS n, n::DOUBLE / sum(n) OVER (PARTITION BY src) AS p FROM trans
+"""
+
+
 def next_token_table(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH,
                      size: int = VOCAB_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The table a text sampler draws from: real-word targets, renormalised and cumulative."""
     return voc.next_token_table(transition_probabilities(spark, data_dir, length, size, seed))
 
 
+NEXT_TOKEN_TABLE_SQL = _TRANSITIONS_CTE + """
+, kept AS (SELECT * FROM trans WHERE dst > 1)
+SELECT src::INTEGER AS src, dst::INTEGER AS dst, n::BIGINT AS n, n::DOUBLE / sum(n) OVER (PARTITION BY src) AS p,
+       sum(n) OVER (PARTITION BY src ORDER BY dst ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE
+         / sum(n) OVER (PARTITION BY src) AS cum_p
+FROM kept
+"""
+
+
 def shifted(encoded: DataFrame, length: int) -> DataFrame:
     return encoded.select("ein", F.slice("ids", 1, length - 1).alias("input_ids"),
                           F.slice("ids", 2, length - 1).alias("target_ids"))
@@ -114,6 +161,11 @@ def shifted_pairs(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LEN
     return shifted(encoded_entity_texts(spark, data_dir, length, size, seed), length)
 
 
+SHIFTED_PAIRS_SQL = _ENTITY_ENCODED + f"""
+SELECT ein, ids[1:{SEQUENCE_LENGTH - 1}] AS input_ids, ids[2:{SEQUENCE_LENGTH}] AS target_ids FROM encoded
+"""
+
+
 def batches(pairs: DataFrame, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Shuffle rows, number full batches in that order and drop the incomplete last batch."""
     with_u = pairs.withColumn("__u", uniform(seed, "ein"))

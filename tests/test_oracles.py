@@ -35,6 +35,11 @@ CASES = {
     "category_scatter_sample": (explore.category_scatter_sample, explore.CATEGORY_SCATTER_SAMPLE_SQL),
     "sample_missions": (explore.sample_missions, explore.SAMPLE_MISSIONS_SQL),
     "mission_vocabulary": (text.mission_vocabulary, text.MISSION_VOCABULARY_SQL),
+    "encode_missions": (text.encode_missions, text.ENCODE_MISSIONS_SQL),
+    "decode_missions": (text.decode_missions, text.DECODE_MISSIONS_SQL),
+    "transition_probabilities": (text.transition_probabilities, text.TRANSITION_PROBABILITIES_SQL),
+    "next_token_table": (text.next_token_table, text.NEXT_TOKEN_TABLE_SQL),
+    "shifted_pairs": (text.shifted_pairs, text.SHIFTED_PAIRS_SQL),
     "train_test_split": (datasets.train_test_split, datasets.TRAIN_TEST_SPLIT_SQL),
     "tokenize_missions": (text.tokenize_missions, text.TOKENIZE_MISSIONS_SQL),
     "word_popularity": (text.word_popularity, text.WORD_POPULARITY_SQL),
