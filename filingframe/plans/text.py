@@ -13,7 +13,7 @@ from filingframe.functions.text import tokenize
 from filingframe.operators import vocabulary as voc
 from filingframe.operators.ranking import rank_by_uniform
 from filingframe.operators.sampling import DEFAULT_SEED
-from filingframe.functions.hashing import uniform
+from filingframe.functions.hashing import uniform, uniform_sql
 from filingframe.plans.explore import entity_rows, entity_rows_cte, sample_missions
 from filingframe.plans.panel import panel
 from filingframe.plans.sql import clean_panel_cte
@@ -209,6 +209,15 @@ def word_popularity(spark: SparkSession, data_dir: str, word: str = "youth",
     return word_shares(panel(spark, data_dir), [word], years)
 
 
+TRAINING_BATCHES_SQL = _ENTITY_ENCODED + f"""
+, pairs AS (SELECT ein, ids[1:{SEQUENCE_LENGTH - 1}] AS input_ids, ids[2:{SEQUENCE_LENGTH}] AS target_ids FROM encoded),
+ranked AS (SELECT *, row_number() OVER (ORDER BY {uniform_sql(DEFAULT_SEED + 7, "coalesce(ein, '')")}, ein) - 1 AS k,
+                  count(*) OVER () AS n FROM pairs)
+SELECT ein, (k // {BATCH_SIZE})::BIGINT AS batch_id, (k % {BATCH_SIZE})::INTEGER AS pos, input_ids, target_ids
+FROM ranked WHERE k // {BATCH_SIZE} < n // {BATCH_SIZE}
+"""
+
+
 def _shares_sql(words: Sequence[str], years: Sequence[int]) -> str:
     wl = ", ".join(f"'{w}'" for w in words)
     yl = ", ".join(str(y) for y in years)
@@ -268,6 +277,25 @@ def popularity_change(spark: SparkSession, data_dir: str, size: int = VOCAB_SIZE
     return out.withColumn("change", change).orderBy(F.asc_nulls_last("change"), "token")
 
 
+POPULARITY_CHANGE_SQL = entity_rows_cte(["mission"]) + _VOCAB_CTES + f"""
+, vocab AS ({_VOCAB_SELECT}),
+band AS (SELECT token, token_id FROM vocab WHERE token_id BETWEEN {CHANGE_IDS[0]} AND {CHANGE_IDS[1]}),
+docs AS (SELECT tax_year, list_distinct({TOKENS_SQL}[1:{SEQUENCE_LENGTH}]) AS toks FROM panel
+         WHERE tax_year IN ({CHANGE_FROM}, {CHANGE_TO})),
+tot AS (SELECT tax_year, count(*) AS n FROM docs GROUP BY tax_year),
+hit AS (SELECT b.token, d.tax_year, count(*) AS h FROM docs d, band b WHERE list_contains(d.toks, b.token) GROUP BY 1, 2),
+sh AS (SELECT b.token, b.token_id,
+          (SELECT coalesce(max(h), 0) FROM hit WHERE hit.token = b.token AND hit.tax_year = {CHANGE_FROM})::DOUBLE
+            / (SELECT n FROM tot WHERE tax_year = {CHANGE_FROM}) AS p{CHANGE_FROM},
+          (SELECT coalesce(max(h), 0) FROM hit WHERE hit.token = b.token AND hit.tax_year = {CHANGE_TO})::DOUBLE
+            / (SELECT n FROM tot WHERE tax_year = {CHANGE_TO}) AS p{CHANGE_TO}
+       FROM band b)
+SELECT token, token_id, p{CHANGE_FROM}, p{CHANGE_TO},
+       CASE WHEN p{CHANGE_FROM} > 0 THEN (p{CHANGE_TO} - p{CHANGE_FROM}) / p{CHANGE_FROM} END AS change
+FROM sh ORDER BY change ASC NULLS LAST, token
+"""
+
+
 def term_weights(spark: SparkSession, data_dir: str, n: int = CLOUD_SAMPLE, top: int = CLOUD_WORDS,
                  stop_words: Sequence[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Frequency of the top words of sampled missions, scaled by the most frequent word."""

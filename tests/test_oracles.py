@@ -40,6 +40,8 @@ CASES = {
     "transition_probabilities": (text.transition_probabilities, text.TRANSITION_PROBABILITIES_SQL),
     "next_token_table": (text.next_token_table, text.NEXT_TOKEN_TABLE_SQL),
     "shifted_pairs": (text.shifted_pairs, text.SHIFTED_PAIRS_SQL),
+    "training_batches": (text.training_batches, text.TRAINING_BATCHES_SQL),
+    "popularity_change": (text.popularity_change, text.POPULARITY_CHANGE_SQL),
     "train_test_split": (datasets.train_test_split, datasets.TRAIN_TEST_SPLIT_SQL),
     "tokenize_missions": (text.tokenize_missions, text.TOKENIZE_MISSIONS_SQL),
     "word_popularity": (text.word_popularity, text.WORD_POPULARITY_SQL),
