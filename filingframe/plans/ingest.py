@@ -264,6 +264,19 @@ def typed_filings(pairs: DataFrame, cat: Catalog) -> DataFrame:
     return staged.select(*cols, "index_year", "index_pos", "status")
 
 
+def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed filing row of every distinct landed document that extraction accepts
+    (readable, versioned, numbers well-formed), keyed by its URL."""
+    cat = _catalog(spark, data_dir)
+    docs = accepted_documents(spark, data_dir, cat)
+    cols = []
+    for f in cat.scalar_fields:
+        value = extract.typed_value(F.col(extract.raw_column(f.key)), f.data_type)
+        cols.append((value.cast("int") if f.key == "tax_year" else value).alias(f.key))
+    pays = extract.top_pays(F.col("raw_pay"))
+    return docs.select("url", "version_year", *cols, *[p.alias(c) for p, c in zip(pays, OFFICER_COLUMNS)])
+
+
 def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-form index records that the stored filing table does not hold yet."""
     stored = tables.filings(spark, data_dir).select("index_year", "index_pos")

@@ -140,3 +140,24 @@ def test_ingest_adds_each_new_record_once(spark, small_dir):
     assert keys.count() == keys.distinct().count() == ingest.new_records(spark, small_dir).count()
     stored = tables.filings(spark, small_dir).select("index_year", "index_pos")
     assert keys.join(stored, ["index_year", "index_pos"]).count() == 0
+
+
+def test_extract_fields_types_every_value(spark, small_dir):
+    cat_rows, docs = _catalog_rows(small_dir)
+    rows = {r.url: r for r in ingest.extract_fields(spark, small_dir).collect()}
+    assert rows
+    for url, row in rows.items():
+        e = R.extract(docs[url], cat_rows)
+        for c in cat_rows:
+            key, kind = c["key"], c["data_type"]
+            raw = e["raw"].get(key)
+            if kind == "int":
+                assert row[key] == (int(raw) if raw is not None else 0), (url, key)
+            elif kind == "float":
+                assert row[key] == (float(raw) if raw is not None else 0.0), (url, key)
+            elif kind == "bool":
+                assert row[key] == (1 if raw in ("1", "true") else 0), (url, key)
+            elif kind == "str":
+                assert row[key] == (raw if raw is not None else "0"), (url, key)
+        pays = sorted((int(p) for p in e["pay"]), reverse=True)[:5]
+        assert [row[f"officer_{i}"] for i in range(5)] == pays + [0] * (5 - len(pays))
