@@ -234,13 +234,15 @@ def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(parsed_documents(spark, data_dir, cat), full_form_records(spark, data_dir), cat)
 
 
-def typed_filings(pairs: DataFrame, cat: Catalog) -> DataFrame:
+def typed_filings(pairs: DataFrame, cat: Catalog, absent_as_zero: bool = True) -> DataFrame:
     """Typed filing rows from index records joined to parsed documents.
 
     ``pairs`` holds the record columns (index_year, index_pos, ein) and the parsed document
     columns (null when no document was found). A record whose document is missing or
     rejected becomes an all-zero placeholder with EIN '0', so counts still match the index;
-    ``status`` says which: 'ok', 'missing', or the rejection reason.
+    ``status`` says which: 'ok', 'missing', or the rejection reason. An element absent from
+    an accepted document gives 0 (or '0'), the same as a reported zero; with
+    ``absent_as_zero=False`` it gives null instead, so the two can be told apart.
     """
     found = F.col("readable").isNotNull()
     status = (F.when(~found, F.lit(STATUS_MISSING))
@@ -253,7 +255,7 @@ def typed_filings(pairs: DataFrame, cat: Catalog) -> DataFrame:
     good = F.col("status") == STATUS_OK
     cols = []
     for f in cat.scalar_fields:
-        value = extract.typed_value(F.col(extract.raw_column(f.key)), f.data_type)
+        value = extract.typed_value(F.col(extract.raw_column(f.key)), f.data_type, absent_as_zero)
         zero = {"int": F.lit(0).cast("bigint"), "float": F.lit(0.0), "bool": F.lit(0), "str": F.lit("0")}[f.data_type]
         col = F.when(good, value).otherwise(zero)
         if f.key == "tax_year":

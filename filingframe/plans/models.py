@@ -32,8 +32,8 @@ CLASSIFIER_TOKENS = 100
 REGRESSION_VOCAB = 5000
 REGRESSION_TOKENS = 100
 CLASSIFIER_REG = (0.003, 0.03)
-TEXT_REG = (1.0, 10.0, 100.0)
-MAX_ITER = 100
+TEXT_REG = (10.0, 100.0)
+MAX_ITER = 50
 FLOAT_COLUMNS = ("percent_board_endowment", "percent_permanent_endowment", "percent_temporary_endowment")
 
 

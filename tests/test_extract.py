@@ -161,3 +161,12 @@ def test_extract_fields_types_every_value(spark, small_dir):
                 assert row[key] == (raw if raw is not None else "0"), (url, key)
         pays = sorted((int(p) for p in e["pay"]), reverse=True)[:5]
         assert [row[f"officer_{i}"] for i in range(5)] == pays + [0] * (5 - len(pays))
+
+
+def test_absent_elements_can_stay_null(spark, catalog):
+    docs = spark.createDataFrame([("new", NEW_DOC)], "url string, xml string")
+    recs = spark.createDataFrame([(2015, 1, "012345678", "new")], "index_year int, index_pos long, ein string, url string")
+    pairs = recs.join(extract.parse_documents(docs, catalog), "url", "left")
+    row = ingest.typed_filings(pairs, catalog, absent_as_zero=False).first()
+    assert row.n_board == 7 and row.n_employees is None and row.percent_board_endowment is None
+    assert row.is_school == 1 and row.is_gaming is None
