@@ -215,17 +215,27 @@ FROM i FULL JOIN s ON i.index_year = s.index_year
 
 
 def quarantine(docs: DataFrame, recs: DataFrame, cat: Catalog) -> DataFrame:
-    """Documents that cannot give a filing row, with the first reason that applies."""
-    listed = (recs.where(F.col("url").isNotNull()).select("url", "ein").join(
-        docs.select("url", extract.doc_ein(cat).alias("doc_ein")), "url", "inner")
-        .groupBy("url").agg(F.max(F.coalesce(F.col("ein") == F.col("doc_ein"), F.lit(False))).alias("ein_ok")))
-    joined = docs.join(listed, "url", "left")
+    """Documents that cannot give a filing row, with the first reason that applies.
+
+    Each parsed document meets the distinct (url, ein) pairs of the full-form records in one
+    left join on the URL; the regrouping by URL reuses the join's partitioning, so the
+    documents are parsed and shuffled once.
+    """
+    pairs = recs.where(F.col("url").isNotNull()).select("url", F.col("ein").alias("__rec_ein")).distinct()
+    checked = docs.select("url", "readable", "version_year", extract.has_bad_number(cat).alias("__bad"),
+                          extract.doc_ein(cat).alias("__doc_ein"))
+    joined = checked.join(pairs, "url", "left")
+    per_doc = joined.groupBy("url").agg(
+        F.first("readable").alias("readable"), F.first("version_year").alias("version_year"),
+        F.first("__bad").alias("__bad"),
+        F.count("__rec_ein").alias("__listed"),
+        F.max(F.coalesce(F.col("__rec_ein") == F.col("__doc_ein"), F.lit(False))).alias("__ein_ok"))
     reason = (F.when(~F.col("readable"), "unreadable")
               .when(F.col("version_year").isNull(), "no_version")
-              .when(extract.has_bad_number(cat), "bad_number")
-              .when(F.col("ein_ok").isNull(), "unlisted")
-              .when(~F.col("ein_ok"), "ein_mismatch"))
-    return joined.select("url", reason.alias("reason")).where(F.col("reason").isNotNull())
+              .when(F.col("__bad"), "bad_number")
+              .when(F.col("__listed") == 0, "unlisted")
+              .when(~F.col("__ein_ok"), "ein_mismatch"))
+    return per_doc.select("url", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,67 @@ def test_absent_elements_can_stay_null(spark, catalog):
     row = ingest.typed_filings(pairs, catalog, absent_as_zero=False).first()
     assert row.n_board == 7 and row.n_employees is None and row.percent_board_endowment is None
     assert row.is_school == 1 and row.is_gaming is None
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_quarantine_matches_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    cat_rows, docs = _catalog_rows(data_dir)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW index_chunks AS SELECT * FROM read_parquet('{data_dir}/index_chunks.parquet')")
+    recs = con.execute(f"SELECT url, ein FROM ({ingest.INDEX_RECORDS_SQL}) WHERE form_type = '990' AND url IS NOT NULL").fetchall()
+    eins = {}
+    for url, ein in recs:
+        eins.setdefault(url, set()).add(ein)
+    expected = {}
+    for url, xml in docs.items():
+        parsed = R.parse(xml)
+        if parsed is None:
+            expected[url] = "unreadable"
+            continue
+        if R.version_year(parsed[0]) is None:
+            expected[url] = "no_version"
+            continue
+        e = R.extract(xml, cat_rows)
+        kinds = {c["key"]: c["data_type"] for c in cat_rows}
+        bad = any((kinds[k] == "int" and not R.INT_RE.fullmatch(v)) or (kinds[k] == "float" and not R.FLOAT_RE.fullmatch(v))
+                  for k, v in e["raw"].items()) or any(not R.INT_RE.fullmatch(p) for p in e["pay"])
+        if bad:
+            expected[url] = "bad_number"
+        elif url not in eins:
+            expected[url] = "unlisted"
+        elif e["raw"].get("ein", "0") not in eins[url]:
+            expected[url] = "ein_mismatch"
+    got = {r.url: r.reason for r in ingest.quarantine_bad_documents(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_identity_and_period_match_brute_force(spark, small_dir):
+    cat_rows, docs = _catalog_rows(small_dir)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW index_chunks AS SELECT * FROM read_parquet('{small_dir}/index_chunks.parquet')")
+    recs = con.execute(f"SELECT index_year, index_pos, url, ein, tax_period FROM ({ingest.INDEX_RECORDS_SQL}) "
+                       "WHERE form_type = '990' AND url IS NOT NULL").fetchall()
+    kinds = {c["key"]: c["data_type"] for c in cat_rows}
+    want_id, want_period = {}, {}
+    for year, pos, url, ein, period in recs:
+        if url not in docs:
+            continue
+        e = R.extract(docs[url], cat_rows)
+        if e is None:
+            continue
+        doc_ein = e["raw"].get("ein", "0")
+        want_id[(year, pos)] = (ein, doc_ein, ein == doc_ein)
+        bad = any((kinds[k] == "int" and not R.INT_RE.fullmatch(v)) or (kinds[k] == "float" and not R.FLOAT_RE.fullmatch(v))
+                  for k, v in e["raw"].items()) or any(not R.INT_RE.fullmatch(p) for p in e["pay"])
+        if bad:
+            continue
+        tax_year = int(e["raw"].get("tax_year", "0"))
+        py = None
+        if period is not None and len(period) == 6 and period.isdigit():
+            py = int(period[:4]) - (1 if int(period[4:]) < 12 else 0)
+        want_period[(year, pos)] = (tax_year, py, py is not None and tax_year in (py, py + 1))
+    got_id = {(r.index_year, r.index_pos): (r.index_ein, r.doc_ein, r.matches) for r in ingest.verify_identity(spark, small_dir).collect()}
+    got_period = {(r.index_year, r.index_pos): (r.tax_year, r.period_year, r.ok) for r in ingest.verify_period(spark, small_dir).collect()}
+    assert got_id == want_id
+    assert got_period == want_period
