@@ -141,6 +141,21 @@ def oversample_positives(spark: SparkSession, data_dir: str, flag: str = "is_sch
     return oversample(train, "label", "ein", seed).select("ein", "mission", "label", F.col("copy").cast("int"))
 
 
+OVERSAMPLE_POSITIVES_SQL = TRAIN_TEST_SPLIT_SQL.replace("SELECT ein, CASE WHEN k < n_test", ", splits AS (SELECT ein, CASE WHEN k < n_test", 1).rstrip() + f""")
+, train AS (SELECT l.ein, l.mission, l.is_school AS label FROM longest l JOIN splits s ON s.ein = l.ein WHERE s.split = 'train'),
+cnt AS (SELECT count(*) FILTER (WHERE label = 0) AS neg, count(*) FILTER (WHERE label = 1) AS pos FROM train),
+pos_ranked AS (SELECT ein, mission, label,
+                      row_number() OVER (ORDER BY {uniform_sql(DEFAULT_SEED, "coalesce(ein, '')")}, ein) - 1 AS pick
+               FROM train WHERE label = 1),
+draws AS (SELECT d AS draw, floor({uniform_sql(DEFAULT_SEED + 1, "d::VARCHAR")} * cnt.pos)::BIGINT AS pick
+          FROM cnt, range(0, greatest(cnt.neg - cnt.pos, 0)) t(d)),
+extras AS (SELECT p.ein, p.mission, p.label, row_number() OVER (PARTITION BY p.ein ORDER BY d.draw)::INTEGER AS copy
+           FROM draws d JOIN pos_ranked p ON p.pick = d.pick)
+SELECT ein, mission, label, 0 AS copy FROM train
+UNION ALL SELECT ein, mission, label, copy FROM extras
+"""
+
+
 def weights(rows: DataFrame, label: str = "label") -> DataFrame:
     """Class weights total/neg and total/pos, and the initial bias ln(pos/neg)."""
     c = rows.agg(F.count_if(F.col(label) == 0).alias("neg"), F.count_if(F.col(label) == 1).alias("pos"))

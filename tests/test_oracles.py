@@ -43,6 +43,7 @@ CASES = {
     "training_batches": (text.training_batches, text.TRAINING_BATCHES_SQL),
     "popularity_change": (text.popularity_change, text.POPULARITY_CHANGE_SQL),
     "train_test_split": (datasets.train_test_split, datasets.TRAIN_TEST_SPLIT_SQL),
+    "oversample_positives": (datasets.oversample_positives, datasets.OVERSAMPLE_POSITIVES_SQL),
     "tokenize_missions": (text.tokenize_missions, text.TOKENIZE_MISSIONS_SQL),
     "word_popularity": (text.word_popularity, text.WORD_POPULARITY_SQL),
     "word_trends": (text.word_trends, text.WORD_TRENDS_SQL),
