@@ -34,8 +34,3 @@ def row_max(*cols: Column | str) -> Column:
 def log_count(c: Column) -> Column:
     """ln(x + 1); null for a negative count."""
     return F.when(c >= 0, F.log1p(c.cast("double")))
-
-
-def round_half_away(c: Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round``)."""
-    return F.round(c, digits)

@@ -3,7 +3,6 @@ oversampling and weights, and the scaled table behind the headcount regression."
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -206,9 +205,3 @@ def regression_rows(scaled_df: DataFrame, lo: float = HEADCOUNT_RANGE[0], hi: fl
 def regression_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per-organization rows for the headcount regression."""
     return regression_rows(scale_panel(spark, data_dir), seed=seed)
-
-
-def headcount_range_raw() -> tuple[int, int]:
-    """The raw headcounts the log range keeps."""
-    lo, hi = HEADCOUNT_RANGE
-    return math.ceil(math.expm1(lo)), math.floor(math.expm1(hi))

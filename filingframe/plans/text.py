@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from filingframe.functions.text import tokenize
 from filingframe.operators import vocabulary as voc

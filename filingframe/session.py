@@ -57,7 +57,3 @@ def _is_local(spark: SparkSession) -> bool:
         return spark.sparkContext.master.startswith("local")
     except Exception:
         return False
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
