@@ -234,3 +234,16 @@ def test_identity_and_period_match_brute_force(spark, small_dir):
     got_period = {(r.index_year, r.index_pos): (r.tax_year, r.period_year, r.ok) for r in ingest.verify_period(spark, small_dir).collect()}
     assert got_id == want_id
     assert got_period == want_period
+
+
+def test_strict_modes_fail_the_job(spark, small_dir):
+    counts = ingest.reconcile_counts(spark, small_dir).collect()
+    if any(not r.ok for r in counts):
+        with pytest.raises(Exception, match="row counts differ"):
+            ingest.reconcile_counts(spark, small_dir, strict=True).collect()
+    ids = ingest.verify_identity(spark, small_dir).collect()
+    if any(not r.matches for r in ids):
+        with pytest.raises(Exception, match="EIN mismatch"):
+            ingest.verify_identity(spark, small_dir, strict=True).collect()
+    else:
+        assert len(ingest.verify_identity(spark, small_dir, strict=True).collect()) == len(ids)
