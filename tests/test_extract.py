@@ -31,6 +31,10 @@ TRUNCATED = NEW_DOC[:300]
 EMPTY_NUMBER = NEW_DOC.replace("<VotingBoardMembersCnt>7</VotingBoardMembersCnt>", "<VotingBoardMembersCnt></VotingBoardMembersCnt>")
 COMMA_NUMBER = NEW_DOC.replace("3000000000", "3,000,000,000")
 HUGE_NUMBER = NEW_DOC.replace("3000000000", "99999999999999999999")
+REPEATED_GROUP = (f'<Filing {NS} returnVersion="2016v1.0"><Head><TaxYr>2016</TaxYr></Head><Body>'
+                  "<Summary><MissionDesc>First</MissionDesc></Summary>"
+                  "<Summary><VotingBoardMembersCnt>3</VotingBoardMembersCnt><MissionDesc>Second</MissionDesc></Summary>"
+                  "</Body><Body><Summary><VotingBoardMembersCnt>8</VotingBoardMembersCnt></Summary></Body></Filing>")
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +45,7 @@ def catalog(spark, small_dir):
 @pytest.fixture(scope="module")
 def parsed(spark, catalog):
     docs = [("new", NEW_DOC), ("mid", MID_DOC), ("old", OLD_DOC), ("bom", BOM_DOC), ("nover", NO_VERSION),
-            ("trunc", TRUNCATED), ("empty", EMPTY_NUMBER), ("comma", COMMA_NUMBER)]
+            ("trunc", TRUNCATED), ("empty", EMPTY_NUMBER), ("comma", COMMA_NUMBER), ("repeat", REPEATED_GROUP)]
     df = spark.createDataFrame(docs, "url string, xml string")
     return {r.url: r for r in extract.parse_documents(df, catalog).collect()}
 
@@ -63,6 +67,8 @@ def test_first_match_and_layout_paths(parsed):
         assert r.raw_total_revenue == "3000000000"
         assert r.raw_mission == "We teach adults and children to read."
     assert parsed["new"].raw_pay == ["900", "52000"]
+    repeat = parsed["repeat"]
+    assert (repeat.raw_mission, repeat.raw_n_board, repeat.raw_tax_year) == ("First", "3", "2016")
     assert parsed["old"].raw_pay == ["900", "52000", "5", "5", "7", "1", "2"]
 
 
