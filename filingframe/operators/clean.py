@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingframe.operators.partitioning import spread
+
 KEYS = ("ein", "tax_year")
 LOAD_ORDER = ("index_year", "index_pos")
 PLACEHOLDER_EIN = "0"
@@ -57,7 +59,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS,
     not_null_keys = F.lit(True)
     for k in keys:
         not_null_keys = not_null_keys & F.col(k).isNotNull()
-    out = df.where(not_null_keys).groupBy(*keys).agg(*aggs)
+    out = spread(df.where(not_null_keys), *keys).groupBy(*keys).agg(*aggs)
     return out.select(*[F.col(f"__last.{c}").alias(c) if c in order else F.col(c) for c in df.columns])
 
 

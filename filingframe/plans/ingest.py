@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filingframe.catalog import OFFICER_COLUMNS, Catalog
 from filingframe.operators import extract
+from filingframe.operators.partitioning import spread
 from filingframe.session import shared_dir
 from filingframe.sources import documents, index, tables
 
@@ -106,7 +107,7 @@ def parsed_documents(spark: SparkSession, data_dir: str, cat: Catalog | None = N
 def schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's schema version and the layout it selects."""
     cat = _catalog(spark, data_dir)
-    docs = extract.spread(tables.filing_docs(spark, data_dir).select("url", "xml"), "url").dropDuplicates(["url"])
+    docs = spread(tables.filing_docs(spark, data_dir).select("url", "xml"), "url").dropDuplicates(["url"])
     parsed = docs.select("url", F.from_xml("xml", extract.xml_schema(cat), extract.XML_OPTIONS).alias("doc"))
     doc = F.col("doc")
     vtext = F.when(doc.isNotNull() & doc[extract.CORRUPT].isNull(), doc[extract.VERSION_ATTR])
