@@ -3,7 +3,7 @@
 Bin i covers [edge_i, edge_{i+1}); the last bin also includes its upper edge; values outside
 the edges are dropped and empty bins are returned with count 0. The bin of a value is found
 with arithmetic on the first edge and the step, then corrected against the exact edges, so
-fractional edges such as 10 + 0.2 * k match a reference computed in double precision. Only
+fractional edges such as 10 + 0.2 * k agree with any other tool that computes them in double precision. Only
 per-bin counts are shuffled, and they are combined map-side.
 """
 
