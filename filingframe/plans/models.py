@@ -34,6 +34,7 @@ REGRESSION_TOKENS = 100
 CLASSIFIER_REG = (0.003, 0.03)
 TEXT_REG = (10.0, 100.0)
 MAX_ITER = 50
+TOLERANCE = 1e-4
 FLOAT_COLUMNS = ("percent_board_endowment", "percent_permanent_endowment", "percent_temporary_endowment")
 
 
@@ -110,7 +111,7 @@ def _numeric_stages(features: list[str], reg: float) -> list:
 def _text_stages(label: str, reg: float, prediction: str) -> list:
     return [CountVectorizer(inputCol="tokens", outputCol="text", vocabSize=REGRESSION_VOCAB),
             LinearRegression(featuresCol="text", labelCol=label, predictionCol=prediction,
-                             regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=MAX_ITER)]
+                             regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=MAX_ITER, tol=TOLERANCE)]
 
 
 def _best_by_validation(fits, validation: DataFrame, predicted) -> PipelineModel:
@@ -228,7 +229,7 @@ class ClassifierRun:
 def _classifier_pipeline(reg: float) -> Pipeline:
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=CLASSIFIER_VOCAB)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
-                            elasticNetParam=0.0, maxIter=MAX_ITER, probabilityCol="probability")
+                            elasticNetParam=0.0, maxIter=MAX_ITER, tol=TOLERANCE, probabilityCol="probability")
     return Pipeline(stages=[cv, lr])
 
 
