@@ -113,7 +113,8 @@ def oversample(train: DataFrame, label: str = "label", key: str = "ein", seed: i
     not fewer; an empty class is an error.
 
     Draw k picks the positive ranked floor(u(k) * positives); ranks come from a bucketed
-    rank, and the draws meet the positives in an equi-join.
+    rank, and the draws meet the positives in an equi-join. Copies of one positive are
+    numbered by a window over its own draws, (negatives - positives) / positives on average.
     """
     neg, pos = label_counts(train, label)
     if neg == 0 or pos == 0:
