@@ -30,6 +30,30 @@ RATIO_TOTALS = {
 N_OFFICERS = 5
 OFFICER_COLUMNS = tuple(f"officer_{i}" for i in range(N_OFFICERS))
 
+# The form's fields in their canonical order, which is also the column order of the stored
+# filing table. A catalog table carries no row order, so fields are sorted by this list;
+# keys outside it follow, by name.
+FIELD_ORDER = (
+    "organization_name", "ein", "tax_year", "founded_year", "mission", "n_board", "n_employees",
+    "n_volunteers", "is_new_program", "is_change_program", "is_political", "is_lobbying",
+    "is_endowment", "is_independent_audit", "is_school", "is_foreign", "is_gaming", "is_hospital",
+    "is_grants_organizations", "is_grants_individuals", "is_terminated", "is_liquidated",
+    "contributions_revenue", "program_revenue", "investment_revenue", "other_revenue", "total_revenue",
+    "federated_campaigns_revenue", "fundraising_revenue", "grants_revenue",
+    "other_contribution_revenue", "grant_expense", "member_expense", "salaries_expense",
+    "prof_fundraising_expense", "total_fundraising_expense", "other_expense", "total_expense",
+    "program_expense", "officer_salaries_expense", "nonofficer_salaries_expense", "benefits_expense",
+    "legal_expense", "accounting_expense", "travel_expense", "advertising_expense", "office_expense",
+    "it_expense", "occupancy_expense", "insurance_expense", "depreciation_expense", "profit",
+    "total_assets", "noninterest_cash_assets", "savings_cash_assets", "pledges_assets",
+    "receivable_assets", "land_assets", "depreciated_land_assets", "investment_assets", "other_assets",
+    "total_liabilities", "payment_liabilities", "mortgage_liabilities", "net_assets",
+    "current_endowment", "minus1_endowment", "minus2_endowment", "minus3_endowment", "minus4_endowment",
+    "percent_board_endowment", "percent_permanent_endowment", "percent_temporary_endowment",
+    "officer_pay",
+)
+_RANK = {k: i for i, k in enumerate(FIELD_ORDER)}
+
 SCALAR_TYPES = ("str", "int", "float", "bool")
 LIST_TYPE = "int_list"
 
@@ -60,7 +84,9 @@ class Catalog:
     def from_dataframe(cls, df: DataFrame) -> "Catalog":
         cols = ["key", "category", "old_xpath", "new_xpath", "data_type", "form_schedule"]
         rows = df.select(*cols).collect()
-        return cls(tuple(Field(*(r[c] for c in cols)) for r in rows))
+        fields = [Field(*(r[c] for c in cols)) for r in rows]
+        fields.sort(key=lambda f: (_RANK.get(f.key, len(_RANK)), f.key))
+        return cls(tuple(fields))
 
     @property
     def scalar_fields(self) -> tuple[Field, ...]:

@@ -69,6 +69,31 @@ FROM filings GROUP BY index_year
 """
 
 
+# The integer amounts and counts of the form's catalog (its 'numeric' role), in catalog order.
+# The jobs read them from the catalog table; this list only states the reference SQL below.
+NUMERIC_COLUMNS = (
+    "n_board", "n_employees", "n_volunteers",
+    "contributions_revenue", "program_revenue", "investment_revenue", "other_revenue", "total_revenue",
+    "federated_campaigns_revenue", "fundraising_revenue", "grants_revenue", "other_contribution_revenue",
+    "grant_expense", "member_expense", "salaries_expense", "prof_fundraising_expense",
+    "total_fundraising_expense", "other_expense", "total_expense", "program_expense",
+    "officer_salaries_expense", "nonofficer_salaries_expense", "benefits_expense", "legal_expense",
+    "accounting_expense", "travel_expense", "advertising_expense", "office_expense", "it_expense",
+    "occupancy_expense", "insurance_expense", "depreciation_expense", "profit",
+    "total_assets", "noninterest_cash_assets", "savings_cash_assets", "pledges_assets", "receivable_assets",
+    "land_assets", "depreciated_land_assets", "investment_assets", "other_assets",
+    "total_liabilities", "payment_liabilities", "mortgage_liabilities", "net_assets",
+    "current_endowment", "minus1_endowment", "minus2_endowment", "minus3_endowment", "minus4_endowment",
+)
+# Revenue, expense, asset and liability fields are shares of their category's total; the
+# totals themselves, profit and net assets form the 'total' category.
+_CATEGORY_TOTALS = {"_revenue": "total_revenue", "_expense": "total_expense",
+                    "_assets": "total_assets", "_liabilities": "total_liabilities"}
+_TOTAL_CATEGORY = ("total_revenue", "total_expense", "total_assets", "total_liabilities", "net_assets", "profit")
+RATIO_COLUMNS = tuple((c, t) for c in NUMERIC_COLUMNS if c not in _TOTAL_CATEGORY
+                      for suffix, t in _CATEGORY_TOTALS.items() if c.endswith(suffix))
+
+
 def select_role(filings: DataFrame, cat: Catalog, role: str = "numeric") -> DataFrame:
     return filings.select(*cat.role_keys(role))
 
@@ -78,6 +103,9 @@ def select_by_role(spark: SparkSession, data_dir: str, role: str = "numeric") ->
     return select_role(tables.filings(spark, data_dir), catalog(spark, data_dir), role)
 
 
+SELECT_BY_ROLE_SQL = f"SELECT {', '.join(NUMERIC_COLUMNS)} FROM filings"
+
+
 def consensus_year(panel_df: DataFrame, col: str = "founded_year") -> DataFrame:
     """Per EIN, the mean of all tied most frequent valid years (default 2000), and its scaling.
 
@@ -132,6 +160,14 @@ def category_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratios(panel(spark, data_dir), catalog(spark, data_dir))
 
 
+def _clipped_sql(n: str, d: str) -> str:
+    return (f"CASE WHEN {n} IS NULL OR {d} IS NULL THEN 0.0 WHEN {d} = 0 THEN sign({n})::DOUBLE "
+            f"ELSE greatest(-1.0, least(1.0, {n}::DOUBLE / {d}::DOUBLE)) END")
+
+
+CATEGORY_RATIOS_SQL = clean_panel_cte(list(NUMERIC_COLUMNS)) + "\nSELECT ein, tax_year, " + ",\n  ".join(
+    f"{_clipped_sql(n, d)} AS {n}_ratio" for n, d in RATIO_COLUMNS) + "\nFROM panel"
+
 BASELINE_PAIRS = ([(f"minus{i}_endowment", "current_endowment") for i in range(1, 5)]
                   + [(f"officer_{i}", "officer_0") for i in range(1, 5)])
 
@@ -162,6 +198,10 @@ def signed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return signed_logs(panel(spark, data_dir), catalog(spark, data_dir))
 
 
+SIGNED_LOG_SQL = clean_panel_cte(list(NUMERIC_COLUMNS)) + "\nSELECT ein, tax_year, " + ",\n  ".join(
+    f"sign({c})::DOUBLE * ln(abs({c}::DOUBLE) + 1) AS {c}" for c in NUMERIC_COLUMNS) + "\nFROM panel"
+
+
 def with_highest_comp(df: DataFrame) -> DataFrame:
     return df.withColumn("highest_comp", row_max(*OFFICER_COLUMNS))
 

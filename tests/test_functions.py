@@ -49,3 +49,15 @@ def test_categorize(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in cols))
     got = [r[0] for r in df.select(category_expr()).collect()]
     assert got == ["new_program", "multicategory", "uncategorized", "hospital", "grants"]
+
+
+def test_catalog_order_does_not_depend_on_row_order(spark, small_dir):
+    from filingframe.catalog import Catalog
+    from filingframe.sources import tables
+    cat = tables.field_catalog(spark, small_dir)
+    shuffled = cat.orderBy(F.md5(F.col("key")))
+    a = Catalog.from_dataframe(cat)
+    b = Catalog.from_dataframe(shuffled)
+    assert a == b
+    assert a.numeric_keys()[:3] == ["n_board", "n_employees", "n_volunteers"] and len(a.numeric_keys()) == 51
+    assert len(a.flag_keys()) == 14 and len(a.ratio_pairs()) == 37

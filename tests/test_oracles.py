@@ -17,6 +17,9 @@ CASES = {
     "audit_unnamed": (panel.audit_unnamed, panel.AUDIT_UNNAMED_SQL),
     "duplicate_filings_report": (panel.duplicate_filings_report, panel.DUPLICATE_FILINGS_REPORT_SQL),
     "placeholder_rate_by_year": (panel.placeholder_rate_by_year, panel.PLACEHOLDER_RATE_BY_YEAR_SQL),
+    "select_by_role": (panel.select_by_role, panel.SELECT_BY_ROLE_SQL),
+    "category_ratios": (panel.category_ratios, panel.CATEGORY_RATIOS_SQL),
+    "signed_log": (panel.signed_log, panel.SIGNED_LOG_SQL),
     "consensus_founded_year": (panel.consensus_founded_year, panel.CONSENSUS_FOUNDED_YEAR_SQL),
     "baseline_ratios": (panel.baseline_ratios, panel.BASELINE_RATIOS_SQL),
     "highest_comp": (panel.highest_comp, panel.HIGHEST_COMP_SQL),
