@@ -12,7 +12,8 @@ from filingframe.functions.hashing import uniform, uniform_sql
 from filingframe.functions.numeric import signed_log
 from filingframe.operators.ranking import rank_by_uniform
 from filingframe.operators.sampling import DEFAULT_SEED, random_per_entity
-from filingframe.plans.panel import catalog, panel, with_consensus_year
+from filingframe.catalog import FIELD_ORDER, OFFICER_COLUMNS
+from filingframe.plans.panel import CONSENSUS_FOUNDED_YEAR_SQL, NUMERIC_COLUMNS, catalog, panel, with_consensus_year
 from filingframe.plans.sql import clean_panel_cte
 
 FLAG_COLUMNS = ("is_new_program", "is_change_program", "is_political", "is_lobbying", "is_endowment",
@@ -194,6 +195,23 @@ def scale_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled(panel(spark, data_dir), catalog(spark, data_dir))
 
 
+_PANEL_COLUMNS = [k for k in FIELD_ORDER if k not in ("ein", "tax_year", "officer_pay")] + list(OFFICER_COLUMNS)
+_SCALED_SELECT = ", ".join(
+    "ein" if c == "ein" else "tax_year" if c == "tax_year" else
+    "coalesce(cy.scaled, 0.0) AS founded_year" if c == "founded_year" else
+    f"sign({c})::DOUBLE * ln(abs({c}::DOUBLE) + 1) AS {c}" if c in NUMERIC_COLUMNS else c
+    for c in [k for k in FIELD_ORDER if k != "officer_pay"] + list(OFFICER_COLUMNS) + ["index_year", "index_pos"])
+SCALE_PANEL_SQL = clean_panel_cte([*_PANEL_COLUMNS, "index_year", "index_pos"]).replace(
+    "arg_max(index_year, ord) FILTER (WHERE index_year IS NOT NULL) AS index_year",
+    "arg_max(index_year, ord) AS index_year").replace(
+    "arg_max(index_pos, ord) FILTER (WHERE index_pos IS NOT NULL) AS index_pos",
+    "arg_max(index_pos, ord) AS index_pos") + f"""
+, cy AS (WITH {CONSENSUS_FOUNDED_YEAR_SQL.split(clean_panel_cte(["founded_year"]), 1)[1].lstrip().removeprefix(",")})
+SELECT {_SCALED_SELECT}
+FROM panel LEFT JOIN cy USING (ein)
+"""
+
+
 def regression_rows(scaled_df: DataFrame, lo: float = HEADCOUNT_RANGE[0], hi: float = HEADCOUNT_RANGE[1],
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows with log-scaled headcount in [lo, hi] (7 to 1,095 people), one random filing per

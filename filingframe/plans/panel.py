@@ -146,8 +146,8 @@ FROM e LEFT JOIN modes ON e.ein = modes.ein
 def with_consensus_year(panel_df: DataFrame, col: str = "founded_year") -> DataFrame:
     """Replace ``col`` on every row by its organization's scaled consensus year."""
     scaled = consensus_year(panel_df, col).select("ein", F.col("scaled").alias("__scaled"))
-    return (panel_df.join(scaled, "ein", "left")
-            .withColumn(col, F.col("__scaled")).drop("__scaled"))
+    joined = panel_df.join(scaled, "ein", "left")
+    return joined.select(*[F.col("__scaled").alias(c) if c == col else F.col(c) for c in panel_df.columns])
 
 
 def ratios(panel_df: DataFrame, cat: Catalog) -> DataFrame:

@@ -59,6 +59,7 @@ CASES = {
     "longest_mission_per_org": (datasets.longest_mission_per_org, datasets.LONGEST_MISSION_PER_ORG_SQL),
     "class_balance": (datasets.class_balance, datasets.CLASS_BALANCE_SQL),
     "class_weights": (datasets.class_weights, datasets.CLASS_WEIGHTS_SQL),
+    "scale_panel": (datasets.scale_panel, datasets.SCALE_PANEL_SQL),
 }
 
 
