@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingframe.llm import bpe, toxicity
+from filingframe.llm import bpe, mixing, near_duplicates, personal_data, toxicity
 from filingframe.llm.storage import read
 
 REJECTED = 0.7  # toxicity scores from here on count as toxic
@@ -29,3 +29,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_texts(documents, toxicity.learn_lexicon(documents, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= REJECTED).cast("int").alias("predicted"), "toxic_terms")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
+    mixed = mixing.mix_sources(documents)
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), width=2, threshold=0.8)
+
+
+def _spans_text(column: str) -> Column:
+    return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, and a digest of what the fixed patterns find."""
+    found = personal_data.find_spans(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    counts = [F.expr(f"cast(size(filter(pattern_spans, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_spans_text("pattern_spans"), 256).alias("base_sha256"),
+                        _spans_text("spans").alias("spans"))
