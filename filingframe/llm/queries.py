@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingframe.llm import bpe, mixing, near_duplicates, personal_data, toxicity
+from filingframe.llm import (bpe, fingerprints, licences, mixing, near_duplicates, personal_data, toxicity,
+                             url_filter)
 from filingframe.llm.storage import read
 
 REJECTED = 0.7  # toxicity scores from here on count as toxic
@@ -55,3 +56,36 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_spans_text("pattern_spans"), 256).alias("base_sha256"),
                         _spans_text("spans").alias("spans"))
+
+
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
+             ("allow", "org", "/fr/"))
+LICENCE_PHRASES = (licences.Template("mit", "under the mit license"),
+                   licences.Template("apache-2", "apache license version 2"),
+                   licences.Template("cc-by-nc", "cc by nc"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its looks."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.train(spark), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names, and where the three phrases of the base list stand."""
+    found = licences.find_licences(read(spark, data_dir, "documents").select("doc_id", "text"), base=LICENCE_PHRASES)
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in columns]))), ",")
+    found = found.drop("text").withColumn("places", F.flatten("base.places"))
+    return found.select("doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+                        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+                        labels("base").alias("base_labels"), labels("base", "licences").alias("labels"),
+                        F.when((F.size("base") > 0) | (F.size("licences") > 0), 1.0).otherwise(0.0).alias("score"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of their half-replaced versions."""
+    found = fingerprints.edited_fingerprints(read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.length("text").cast("bigint").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        "near_edited", "near_next")
