@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingframe.llm import (bpe, fingerprints, licences, mixing, near_duplicates, personal_data, toxicity,
-                             url_filter)
+from filingframe.llm import (bpe, fingerprints, licences, main_text, mixing, near_duplicates, personal_data,
+                             similar_vectors, toxicity, url_filter)
 from filingframe.llm.storage import read
 
 REJECTED = 0.7  # toxicity scores from here on count as toxic
@@ -89,3 +89,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.length("text").cast("bigint").alias("n_chars"),
                         F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                         "near_edited", "near_next")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of at least 0.98."""
+    return similar_vectors.similar_vectors(read(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
