@@ -10,6 +10,7 @@ JOB is the name of a job function in ``filingframe.plans`` (for example
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from filingframe.plans import datasets, evaluate, explore, ingest, models, panel, text
@@ -21,7 +22,7 @@ MODULES = (ingest, panel, explore, text, datasets, evaluate, models)
 def find_job(name: str):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if callable(fn) and fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
             return fn
     raise SystemExit(f"no job named {name!r}")
 

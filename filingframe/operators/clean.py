@@ -17,6 +17,7 @@ from filingframe.operators.partitioning import spread
 
 KEYS = ("ein", "tax_year")
 LOAD_ORDER = ("index_year", "index_pos")
+POSITION_BITS = 40
 PLACEHOLDER_EIN = "0"
 UNNAMED = "0"
 
@@ -44,23 +45,26 @@ def audit_unnamed(filings: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS,
-                   order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+                   order: tuple[str, str] = LOAD_ORDER) -> DataFrame:
     """One row per key: for every other column, its last non-null value in ``order``.
 
     A later 0 overwrites an earlier value; only nulls are skipped. Rows with a null key are
     dropped. The aggregate runs partially before the shuffle, so repeated keys inside one
     input partition are combined map-side and a hot key does not arrive in one piece.
     """
-    ordering = F.struct(*[F.col(c) for c in order])
+    major, minor = order
+    # one number keeps the aggregate hash-based; positions in a year stay far below 2**40
+    ordering = F.shiftleft(F.col(major).cast("bigint"), POSITION_BITS) + F.col(minor)
     value_cols = [c for c in df.columns if c not in keys and c not in order]
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(c) for c in value_cols]
-    # the load position of the last filing is the largest ordering struct
     aggs.append(F.max(ordering).alias("__last"))
     not_null_keys = F.lit(True)
     for k in keys:
         not_null_keys = not_null_keys & F.col(k).isNotNull()
     out = spread(df.where(not_null_keys), *keys).groupBy(*keys).agg(*aggs)
-    return out.select(*[F.col(f"__last.{c}").alias(c) if c in order else F.col(c) for c in df.columns])
+    last = {major: F.shiftright("__last", POSITION_BITS),
+            minor: F.col("__last").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))}
+    return out.select(*[last[c].cast(df.schema[c].dataType).alias(c) if c in last else F.col(c) for c in df.columns])
 
 
 def clean_panel(filings: DataFrame, sort: bool = False) -> DataFrame:

@@ -1,25 +1,17 @@
-"""Spreading narrow inputs over all cores."""
+"""Spreading landed tables that come in too few files for the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SETTING = "spark.filingframe.spread"
+
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan gives fewer splits than cores.
+    """Deals ``df`` by ``keys`` to as many partitions as the session setting names.
 
-    A large table arrives in many splits and is processed where it is read, with map-side
-    combining before any shuffle. A table packed into a few row groups would be processed by
-    a few tasks; it is spread first, and because the partitioning is by the keys of the step
-    that follows (a de-duplication, join or aggregate on them), that step adds no exchange of
-    its own. Streaming inputs are left alone.
+    The setting ``spark.filingframe.spread`` is off by default: large tables are processed
+    where they are read. It helps where a table is one file with one row group.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores, *keys) if splits < cores else df
+    wanted = None if df.isStreaming else df.sparkSession.conf.get(SETTING, None)
+    return df.repartition(int(wanted), *keys) if wanted else df

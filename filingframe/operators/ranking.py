@@ -58,32 +58,31 @@ def rank_by_uniform(df: DataFrame, u_col: str, tiebreak: Sequence[str], rank_col
     return ranked.drop("__bucket", "__bn", "__offset", "__total")
 
 
-def running_totals(df: DataFrame, u_col: str, sum_cols: Sequence[str], partition_cols: Sequence[str] = (),
-                   tiebreak: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rank and inclusive running sums in ascending ``u_col`` order (``u_col`` in [0, 1]).
+def running_totals(df: DataFrame, value: str, sum_cols: Sequence[str], partition_cols: Sequence[str],
+                   n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rank and inclusive running sums per key, from the largest ``value`` down.
 
-    Adds ``rank`` (0-based), ``cum_<c>`` and ``total_<c>`` for every column of ``sum_cols``,
-    and ``n_rows`` per partition key. Bucket totals (at most ``n_buckets`` rows per partition
-    key) give each bucket its starting offsets; each bucket then sums its own rows.
+    Adds ``rank`` (0-based), ``cum_<c>`` and ``total_<c>`` for every column of ``sum_cols``.
+    Buckets follow the quantiles of the values, so crowded ranges are split as finely as
+    sparse ones, and each bucket sums its own rows on top of the totals of those before it.
     """
-    b = _bucket(F.col(u_col), n_buckets)
-    sums = [F.sum(F.col(c)).alias(f"__s_{c}") for c in sum_cols]
-    per_bucket = (df.select(*partition_cols, b.alias("__bucket"), *sum_cols)
-                  .groupBy(*partition_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"), *sums))
-    before = Window.partitionBy(*partition_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*partition_cols)
+    keys = list(partition_cols)
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(value, shares, 20 * n_buckets).alias("__bounds"))
+    placed = df.join(bounds, keys).withColumn(
+        "__bucket", F.size(F.filter("__bounds", lambda b: b > F.col(value)))).drop("__bounds")
+    sums = [F.sum(c).alias(f"__s_{c}") for c in sum_cols]
+    per_bucket = placed.groupBy(*keys, "__bucket").agg(F.count(F.lit(1)).alias("__n"), *sums)
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *partition_cols, "__bucket",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
-        F.sum("__n").over(whole).alias("n_rows"),
+        *keys, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *[F.coalesce(F.sum(f"__s_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
         *[F.sum(f"__s_{c}").over(whole).alias(f"total_{c}") for c in sum_cols])
-    joined = df.withColumn("__bucket", b).join(
-        F.broadcast(offsets) if not partition_cols else offsets, on=[*partition_cols, "__bucket"], how="inner")
-    order = [F.col(u_col), *[F.col(c) for c in tiebreak]]
-    w = Window.partitionBy(*partition_cols, "__bucket").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn("rank", (F.col("__off_n") + F.row_number().over(w) - 1).cast("bigint"))
+    ordered = Window.partitionBy(*keys, "__bucket").orderBy(F.desc(value))
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = placed.join(offsets, [*keys, "__bucket"]).withColumn(
+        "rank", (F.col("__off_n") + F.row_number().over(ordered) - 1).cast("bigint"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"__off_{c}") + F.sum(c).over(upto))
     return out.drop("__bucket", "__off_n", *[f"__off_{c}" for c in sum_cols])

@@ -2,7 +2,7 @@
 
 A vocabulary holds id 0 for padding (''), id 1 for unknown words ('[UNK]'), then the V - 2
 most frequent tokens, ties broken by token in code-point order. Its size is bounded by V,
-so it is broadcast to the joins that encode and decode text.
+and the joins that encode and decode text leave its distribution to the optimizer.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from filingframe.functions.text import PADDING_TOKEN, UNKNOWN_TOKEN
 
 PAD_ID, UNK_ID = 0, 1
-MAX_VOCABULARY = 1_000_000
 
 
 def build_vocabulary(texts: DataFrame, tokens_col: str, size: int) -> DataFrame:
@@ -25,8 +24,8 @@ def build_vocabulary(texts: DataFrame, tokens_col: str, size: int) -> DataFrame:
     Token counts combine map-side; the ranking keeps a top-(size - 2) per partition before
     one bounded merge.
     """
-    if not 2 <= size <= MAX_VOCABULARY:
-        raise ValueError(f"vocabulary size must lie in [2, {MAX_VOCABULARY}]")
+    if size < 2:
+        raise ValueError("a vocabulary has room for padding and unknown words at least")
     counts = (texts.select(F.explode(tokens_col).alias("token"))
               .groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
     top = counts.orderBy(F.desc("freq"), F.asc("token")).limit(size - 2)
@@ -45,13 +44,13 @@ def encode(df: DataFrame, tokens_col: str, vocab: DataFrame, length: int, keys:
            out_col: str = "ids") -> DataFrame:
     """Ids of the first ``length`` tokens (1 for unknown), right-padded with 0 to ``length``.
 
-    Tokens are exploded with their position, looked up in the broadcast vocabulary and
+    Tokens are exploded with their position, looked up in the vocabulary and
     gathered back per key. When ``df`` is already partitioned by a prefix of ``keys``, as
     the clean panel is, the gathering needs no further shuffle.
     """
     words = vocab.where(F.col("token_id") > UNK_ID).select("token", "token_id")
     exploded = df.select(*keys, F.posexplode_outer(F.slice(F.col(tokens_col), 1, length)).alias("pos", "token"))
-    looked_up = exploded.join(F.broadcast(words), "token", "left")
+    looked_up = exploded.join(words, "token", "left")
     item = F.when(F.col("pos").isNotNull(), F.struct("pos", F.coalesce("token_id", F.lit(UNK_ID)).alias("id")))
     gathered = looked_up.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("__items"))
     ids = F.transform("__items", lambda s: s["id"])
@@ -62,7 +61,7 @@ def encode(df: DataFrame, tokens_col: str, vocab: DataFrame, length: int, keys:
 def decode(df: DataFrame, ids_col: str, vocab: DataFrame, keys: Sequence[str], out_col: str = "text") -> DataFrame:
     """Space-joined tokens of the non-zero ids, in order; id 1 shows '[UNK]'."""
     exploded = df.select(*keys, F.posexplode_outer(ids_col).alias("pos", "token_id"))
-    named = exploded.join(F.broadcast(vocab.select("token_id", "token")), "token_id", "left")
+    named = exploded.join(vocab.select("token_id", "token"), "token_id", "left")
     item = F.when(F.col("token_id") != PAD_ID, F.struct("pos", F.coalesce("token", F.lit(UNKNOWN_TOKEN)).alias("token")))
     gathered = named.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("__items"))
     return gathered.select(*keys, F.array_join(F.transform("__items", lambda s: s["token"]), " ").alias(out_col))

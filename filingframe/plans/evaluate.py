@@ -59,13 +59,12 @@ def _score_counts(scores: DataFrame, group_cols, label: str, score: str) -> Data
     """Positives and negatives per distinct score, ranked from the highest score down."""
     counts = scores.groupBy(*group_cols, F.col(score).alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    flipped = counts.withColumn("__u", F.lit(1.0) - F.col("t"))
-    return running_totals(flipped, "__u", ["pos", "neg"], partition_cols=list(group_cols))
+    return running_totals(counts, "t", ["pos", "neg"], list(group_cols))
 
 
 def auc(scores: DataFrame, group_cols=("run_id", "split"), label: str = "actual", score: str = "pred") -> DataFrame:
     """Exact area under the ROC curve: the share of positive-negative pairs ordered correctly,
-    ties counting one half; null when a class is absent. Scores must lie in [0, 1]."""
+    ties counting one half; null when a class is absent."""
     ranked = _score_counts(scores, group_cols, label, score)
     # negatives strictly below a score = all negatives - negatives at or above it
     below = F.col("total_neg") - F.col("cum_neg")

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filingframe.catalog import OFFICER_COLUMNS, Catalog
 from filingframe.operators import extract
@@ -107,13 +108,15 @@ def parsed_documents(spark: SparkSession, data_dir: str, cat: Catalog | None = N
 def schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's schema version and the layout it selects."""
     cat = _catalog(spark, data_dir)
-    docs = spread(tables.filing_docs(spark, data_dir).select("url", "xml"), "url").dropDuplicates(["url"])
-    parsed = docs.select("url", F.from_xml("xml", extract.xml_schema(cat), extract.XML_OPTIONS).alias("doc"))
+    full = extract.xml_schema(cat)
+    schema = T.StructType([full[extract.VERSION_ATTR], full[extract.CORRUPT]])
+    docs = spread(tables.filing_docs(spark, data_dir).select("url", "xml"), "url")
+    parsed = docs.select("url", F.from_xml("xml", schema, extract.XML_OPTIONS).alias("doc"))
     doc = F.col("doc")
     vtext = F.when(doc.isNotNull() & doc[extract.CORRUPT].isNull(), doc[extract.VERSION_ATTR])
-    year = extract.version_year(vtext)
-    return parsed.select("url", vtext.alias("version_text"), year.alias("version_year"),
-                         extract.layout_of(year).alias("layout"))
+    versions = parsed.select("url", vtext.alias("version_text")).dropDuplicates(["url"])
+    year = extract.version_year(F.col("version_text"))
+    return versions.select("url", "version_text", year.alias("version_year"), extract.layout_of(year).alias("layout"))
 
 
 def top_officer_pay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +175,7 @@ def verify_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax year of each accepted document against its record's fiscal period."""
     cat = _catalog(spark, data_dir)
     docs = accepted_documents(spark, data_dir, cat).select(
-        "url", extract.typed_value(F.col(extract.raw_column("tax_year")), "int").cast("int").alias("tax_year"))
+        "url", extract.typed_value(F.col(extract.raw_column("tax_year")), "int").try_cast("int").alias("tax_year"))
     recs = full_form_records(spark, data_dir).where(F.col("url").isNotNull())
     period = F.col("tax_period")
     six = period.rlike(r"^[0-9]{6}$")
@@ -222,14 +225,14 @@ def quarantine(docs: DataFrame, recs: DataFrame, cat: Catalog) -> DataFrame:
     left join on the URL; the regrouping by URL reuses the join's partitioning, so the
     documents are parsed and shuffled once.
     """
-    pairs = recs.where(F.col("url").isNotNull()).select("url", F.col("ein").alias("__rec_ein")).distinct()
+    pairs = recs.where(F.col("url").isNotNull()).select("url", F.col("ein").alias("__rec_ein"), F.lit(1).alias("__record")).distinct()
     checked = docs.select("url", "readable", "version_year", extract.has_bad_number(cat).alias("__bad"),
                           extract.doc_ein(cat).alias("__doc_ein"))
     joined = checked.join(pairs, "url", "left")
     per_doc = joined.groupBy("url").agg(
         F.first("readable").alias("readable"), F.first("version_year").alias("version_year"),
         F.first("__bad").alias("__bad"),
-        F.count("__rec_ein").alias("__listed"),
+        F.count("__record").alias("__listed"),
         F.max(F.coalesce(F.col("__rec_ein") == F.col("__doc_ein"), F.lit(False))).alias("__ein_ok"))
     reason = (F.when(~F.col("readable"), "unreadable")
               .when(F.col("version_year").isNull(), "no_version")
@@ -260,7 +263,7 @@ def typed_filings(pairs: DataFrame, cat: Catalog, absent_as_zero: bool = True) -
               .when(~F.col("readable"), "unreadable")
               .when(F.col("version_year").isNull(), "no_version")
               .when(extract.has_bad_number(cat), "bad_number")
-              .when(F.col("ein") != extract.doc_ein(cat), "ein_mismatch")
+              .when(~F.coalesce(F.col("ein") == extract.doc_ein(cat), F.lit(False)), "ein_mismatch")
               .otherwise(F.lit(STATUS_OK)))
     staged = pairs.withColumn("status", status)
     good = F.col("status") == STATUS_OK
@@ -270,7 +273,7 @@ def typed_filings(pairs: DataFrame, cat: Catalog, absent_as_zero: bool = True) -
         zero = {"int": F.lit(0).cast("bigint"), "float": F.lit(0.0), "bool": F.lit(0), "str": F.lit("0")}[f.data_type]
         col = F.when(good, value).otherwise(zero)
         if f.key == "tax_year":
-            col = col.cast("int")
+            col = col.try_cast("int")
         cols.append(col.alias(f.key))
     pays = extract.top_pays(F.coalesce(F.col("raw_pay"), F.array()))
     cols += [F.when(good, p).otherwise(F.lit(0).cast("bigint")).alias(c) for p, c in zip(pays, OFFICER_COLUMNS)]
@@ -285,7 +288,7 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = []
     for f in cat.scalar_fields:
         value = extract.typed_value(F.col(extract.raw_column(f.key)), f.data_type)
-        cols.append((value.cast("int") if f.key == "tax_year" else value).alias(f.key))
+        cols.append((value.try_cast("int") if f.key == "tax_year" else value).alias(f.key))
     pays = extract.top_pays(F.col("raw_pay"))
     return docs.select("url", "version_year", *cols, *[p.alias(c) for p, c in zip(pays, OFFICER_COLUMNS)])
 
@@ -297,35 +300,35 @@ def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_rows_for(spark: SparkSession, data_dir: str, recs: DataFrame, cat: Catalog) -> DataFrame:
+    """Typed rows of the given records; only documents that a record needs are parsed."""
     recs = recs.select("index_year", "index_pos", "ein", "url")
-    docs = parsed_documents(spark, data_dir, cat)
-    with_url = recs.where(F.col("url").isNotNull()).join(docs, "url", "left")
-    without_url = recs.where(F.col("url").isNull())
-    return typed_filings(with_url.unionByName(without_url, allowMissingColumns=True), cat)
+    attached = documents.attach(recs, tables.filing_docs(spark, data_dir))
+    parsed = extract.parse_documents(attached, cat, keep=("index_year", "index_pos", "ein", "found"))
+    return typed_filings(parsed.withColumn("readable", F.when(F.col("found"), F.col("readable"))), cat)
 
 
-def append_new_filings(spark: SparkSession, data_dir: str, table_path: str) -> int:
+def append_new_filings(spark: SparkSession, data_dir: str, table_path: str, status_path: str | None = None) -> int:
     """Append typed rows for the full-form index records that the filing table at
     ``table_path`` does not hold yet, partitioned by index year; returns the rows added.
 
     The anti join on the load position makes the job idempotent: a rerun, or a retry after a
-    failure, finds nothing left to add for the records already written.
+    failure, finds nothing left to add for the records already written. The status of each
+    record goes to ``status_path``, if given, and never into the filing table.
     """
-    from pyspark.sql.utils import AnalysisException
     cat = _catalog(spark, data_dir)
     recs = full_form_records(spark, data_dir)
-    try:
+    if tables.exists(spark, table_path):
         stored = spark.read.parquet(table_path).select("index_year", "index_pos")
         recs = recs.join(stored, ["index_year", "index_pos"], "left_anti")
-    except AnalysisException:
-        pass
     rows = _typed_rows_for(spark, data_dir, recs, cat)
     staged_path = f"{shared_dir(spark)}/filingframe/append_new_filings/{uuid.uuid4().hex}"
     rows.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     added = staged.count()
     if added:
-        staged.write.mode("append").partitionBy("index_year").parquet(table_path)
+        if status_path:
+            staged.select("index_year", "index_pos", "status").write.mode("append").parquet(status_path)
+        staged.drop("status").write.mode("append").partitionBy("index_year").parquet(table_path)
     return added
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from filingframe.catalog import OFFICER_COLUMNS
 from filingframe.functions.text import tokenize
 from filingframe.operators.sampling import DEFAULT_SEED
+from filingframe.operators.vocabulary import build_vocabulary
 from filingframe.plans import datasets, evaluate
 from filingframe.plans.panel import catalog, panel
 from filingframe.session import shared_dir
@@ -35,7 +36,6 @@ CLASSIFIER_REG = (0.003, 0.03)
 TEXT_REG = (10.0, 100.0)
 MAX_ITER = 50
 TOLERANCE = 1e-4
-FLOAT_COLUMNS = ("percent_board_endowment", "percent_permanent_endowment", "percent_temporary_endowment")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -66,7 +66,7 @@ def regression_split(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def fit_linear(train: DataFrame, features: list[str], label: str = "n_employees") -> PipelineModel:
     """Ordinary least squares with intercept and no penalty, solved from the normal equations."""
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     lr = LinearRegression(featuresCol="features", labelCol=label, solver="normal", regParam=0.0,
                           elasticNetParam=0.0, fitIntercept=True, standardization=True, predictionCol="predicted")
     return Pipeline(stages=[assembler, lr]).fit(train)
@@ -101,15 +101,22 @@ def _tokens(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn("tokens", F.slice(tokenize(F.col("mission")), 1, n))
 
 
+def _word_counts(train: DataFrame, size: int, output: str) -> CountVectorizerModel:
+    """Counts of the ranked vocabulary of the whole training missions, less its two special ids."""
+    vocabulary = build_vocabulary(train.select(tokenize(F.col("mission")).alias("words")), "words", size)
+    words = [r.token for r in vocabulary.where("token_id > 1").orderBy("token_id").collect()]
+    return CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol=output)
+
+
 def _numeric_stages(features: list[str], reg: float) -> list:
-    return [VectorAssembler(inputCols=features, outputCol="raw_numeric", handleInvalid="keep"),
+    return [VectorAssembler(inputCols=features, outputCol="raw_numeric", handleInvalid="error"),
             StandardScaler(inputCol="raw_numeric", outputCol="numeric", withMean=True, withStd=True),
             LinearRegression(featuresCol="numeric", labelCol="n_employees", predictionCol="predicted",
                              regParam=reg, elasticNetParam=0.0, solver="normal")]
 
 
-def _text_stages(label: str, reg: float, prediction: str) -> list:
-    return [CountVectorizer(inputCol="tokens", outputCol="text", vocabSize=REGRESSION_VOCAB),
+def _text_stages(counts: CountVectorizerModel, label: str, reg: float, prediction: str) -> list:
+    return [counts,
             LinearRegression(featuresCol="text", labelCol=label, predictionCol=prediction,
                              regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=MAX_ITER, tol=TOLERANCE)]
 
@@ -159,15 +166,16 @@ def fit_variant(train: DataFrame, validation: DataFrame, variant: str, features:
             validation, F.col("predicted"))
     if variant == "numeric":
         return Regressor(numeric, None)
+    counts = _word_counts(train, REGRESSION_VOCAB, "text")
     if variant == "text":
         text = _best_by_validation(
-            [lambda r=r: Pipeline(stages=_text_stages("n_employees", r, "__text")).fit(train) for r in TEXT_REG],
+            [lambda r=r: Pipeline(stages=_text_stages(counts, "n_employees", r, "__text")).fit(train) for r in TEXT_REG],
             validation, F.col("__text"))
         return Regressor(None, text)
     resid_train = numeric.transform(train).withColumn("__resid", F.col("n_employees") - F.col("predicted")).drop("predicted")
     val_base = numeric.transform(validation).withColumnRenamed("predicted", "__numeric")
     text = _best_by_validation(
-        [lambda r=r: Pipeline(stages=_text_stages("__resid", r, "__text")).fit(resid_train) for r in TEXT_REG],
+        [lambda r=r: Pipeline(stages=_text_stages(counts, "__resid", r, "__text")).fit(resid_train) for r in TEXT_REG],
         val_base, F.col("__numeric") + F.col("__text"))
     return Regressor(numeric, text)
 
@@ -226,11 +234,10 @@ class ClassifierRun:
     scores: DataFrame    # ein, tax_year, mission, split, actual, pred
 
 
-def _classifier_pipeline(reg: float) -> Pipeline:
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=CLASSIFIER_VOCAB)
+def _classifier_pipeline(counts: CountVectorizerModel, reg: float) -> Pipeline:
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
                             elasticNetParam=0.0, maxIter=MAX_ITER, tol=TOLERANCE, probabilityCol="probability")
-    return Pipeline(stages=[cv, lr])
+    return Pipeline(stages=[counts, lr])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -241,11 +248,11 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str, flag: str = "is_school", seed: int = DEFAULT_SEED,
-                     oversample_train: bool = False) -> ClassifierRun:
+                     oversample_train: bool = False, folder: str | None = None) -> ClassifierRun:
     """Split the per-organization rows, fit a class-weighted logistic regression on term
     counts of the first 100 mission tokens (vocabulary of 3000 fitted on 'train'), choose the
-    penalty by validation AUC, save the model and score every row."""
-    folder = run_folder(spark, "mission_classifier")
+    penalty by validation AUC, save the model as ``model`` in ``folder`` and score every row."""
+    folder = folder or run_folder(spark, "mission_classifier")
     rows = datasets.assign_split(datasets.longest_mission_per_org(spark, data_dir), datasets.TEST_SHARE,
                                  datasets.CLASSIFIER_VALIDATION, "ein", seed)
     rows = stage(rows.select("ein", "tax_year", "mission", F.col(flag).alias("label"), "split"), f"{folder}/rows")
@@ -257,11 +264,12 @@ def train_classifier(spark: SparkSession, data_dir: str, flag: str = "is_school"
         if w["weight_0"] is None:
             raise ValueError("the training part lacks a class")
         train = train.withColumn("weight", F.when(F.col("label") == 1, w["weight_1"]).otherwise(w["weight_0"]))
+    counts = _word_counts(rows.where(F.col("split") == "train"), CLASSIFIER_VOCAB, "features")
     train = _tokens(train, CLASSIFIER_TOKENS)
     validation = rows.where(F.col("split") == "validation")
     best, best_auc = None, None
     for reg in CLASSIFIER_REG:
-        model = _classifier_pipeline(reg).fit(train)
+        model = _classifier_pipeline(counts, reg).fit(train)
         val = score(model, validation).select(F.lit("v").alias("run_id"), F.lit("validation").alias("split"),
                                               F.col("label").alias("actual"), "pred")
         a = evaluate.auc(val).first()["auc"]
@@ -274,9 +282,13 @@ def train_classifier(spark: SparkSession, data_dir: str, flag: str = "is_school"
     return ClassifierRun(folder, model_path, rows, scores)
 
 
-def mission_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train, save and apply the school classifier: one scored row per organization."""
-    run = train_classifier(spark, data_dir, seed=seed)
+def mission_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                       folder: str | None = None) -> DataFrame:
+    """Train, save and apply the school classifier: one scored row per organization.
+
+    The model is saved as ``model`` in ``folder``, where ``score_missions`` can find it.
+    """
+    run = train_classifier(spark, data_dir, seed=seed, folder=folder)
     scores = stage(run.scores, f"{run.folder}/scores")
     metrics = evaluate.confusion(scores.withColumn("run_id", F.lit(run.folder)), ("split",))
     metrics.write.parquet(f"{run.folder}/metrics")

@@ -11,7 +11,6 @@ from filingframe.operators import clean
 from filingframe.plans.sql import clean_panel_cte
 from filingframe.sources import tables
 
-FLAG_ORDER = ("is_school", "is_hospital", "is_lobbying", "grants", "is_new_program")
 MULTI_FLAGS = ("is_school", "is_hospital", "is_lobbying", "is_grants_organizations", "is_grants_individuals")
 FOUNDED_MIN, FOUNDED_MAX, FOUNDED_DEFAULT = 1600, 2030, 2000.0
 

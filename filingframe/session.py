@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -32,8 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir``. Jobs write models, scored rows and staged
     tables below it so that a lost executor never loses work that lineage cannot rebuild
-    cheaply. On a cluster the deployment must set it. Only a local-mode session, where every
-    task runs on this machine, gets a new temporary folder when none is set.
+    cheaply. The deployment must set it.
     """
     path = None
     try:
@@ -42,18 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path and _is_local(spark):
-        path = tempfile.mkdtemp(prefix="filingframe-")
-        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
             "that write intermediate tables or models")
     return path.rstrip("/")
-
-
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.master.startswith("local")
-    except Exception:
-        return False

@@ -14,12 +14,10 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 def attach(records: DataFrame, docs: DataFrame) -> DataFrame:
     """Each index record with its document; records without one keep their row.
 
-    Records without a URL never match, so they bypass the join instead of crowding one
-    shuffle partition under the null key.
+    A record without a URL joins under a stand-in of its own, which no document has, so such
+    records do not crowd one shuffle partition.
     """
-    with_url = records.where(F.col("url").isNotNull())
-    without_url = records.where(F.col("url").isNull())
-    joined = with_url.join(distinct_documents(docs), "url", "left")
-    unmatched = without_url.withColumn("xml", F.lit(None).cast("string"))
-    out = joined.unionByName(unmatched)
-    return out.withColumn("found", F.col("xml").isNotNull())
+    stand_in = F.concat_ws(":", F.lit("no url"), "index_year", "index_pos")
+    keyed = records.withColumn("__key", F.coalesce("url", stand_in))
+    found = distinct_documents(docs).withColumnRenamed("url", "__key")
+    return keyed.join(found, "__key", "left").drop("__key").withColumn("found", F.col("xml").isNotNull())

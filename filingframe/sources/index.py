@@ -23,12 +23,17 @@ ENVELOPE_PREFIX = "Filings"
 
 
 def scan_index(chunks: DataFrame) -> DataFrame:
-    """One row per index record: (index_year, index_pos) and the record's fields as given."""
+    """One row per index record: (index_year, index_pos) and the record's fields as given.
+
+    A piece that cannot be parsed fails the job with its file name.
+    """
     body = F.col("body")
     as_list = F.from_json(body, T.ArrayType(RECORD_SCHEMA))
     as_object = F.from_json(body, T.MapType(T.StringType(), T.ArrayType(RECORD_SCHEMA)))
     envelope = F.filter(F.map_entries(as_object), lambda e: e["key"].startswith(ENVELOPE_PREFIX))
-    records = F.when(F.ltrim(body).startswith("["), as_list).otherwise(F.get(envelope, 0)["value"])
+    records = F.when(body.rlike(r"^\s*\["), as_list).otherwise(F.get(envelope, 0)["value"])
+    broken = F.raise_error(F.concat(F.lit("unreadable index piece "), F.col("file_name")))
+    records = F.coalesce(records, broken)
     exploded = chunks.select("index_year", "first_pos", F.posexplode(records).alias("pos", "r"))
     return exploded.select(
         F.col("index_year").cast("int").alias("index_year"),

@@ -63,7 +63,7 @@ def load_years(spark: SparkSession, path: str, years: Sequence[int] | None = Non
     return selected
 
 
-def compact_year(spark: SparkSession, source: str, target: str, year: int, files: int = 1) -> None:
+def compact_year(spark: SparkSession, source: str, target: str, year: int, files: int) -> None:
     """Rewrite one index year of a stored table as ``files`` load-ordered files in a separate table.
 
     Repeated rows are kept. The year is written as its own partition folder of ``target``

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FILINGS)
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from filingframe.catalog import Catalog
 from filingframe.operators import extract
+from filingframe.sources import tables
 
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -24,18 +24,11 @@ DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
-def _existing_urls(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("url")
-    except AnalysisException:
-        return None
-
-
 def append_new_documents(batch: DataFrame, output_path: str) -> None:
     """Append the documents of one batch whose URL is not stored yet."""
     fresh = batch.dropDuplicates(["url"])
-    stored = _existing_urls(batch.sparkSession, output_path)
-    if stored is not None:
+    if tables.exists(batch.sparkSession, output_path):
+        stored = batch.sparkSession.read.parquet(output_path).select("url")
         fresh = fresh.join(stored, "url", "left_anti")
     fresh.write.mode("append").parquet(output_path)
 

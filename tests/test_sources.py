@@ -36,7 +36,7 @@ def test_compact_year_keeps_every_row(spark, small_dir, tmp_path):
     src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
     sinks.write_table(f, src)
     year = f.first().index_year
-    sinks.compact_year(spark, src, dst, year)
+    sinks.compact_year(spark, src, dst, year, files=1)
     assert spark.read.parquet(dst).count() == f.where(F.col("index_year") == year).count()
 
 
