@@ -3,7 +3,7 @@
 The words of a text form five-word shingles, and each shingle is hashed once. The top bits of a
 hash choose one of 128 bins, and a bin keeps its smallest hash. An empty bin borrows from the
 first filled bin in an order of its own, so that two texts borrow alike. The fingerprint holds
-four low-order bits of each bin, as hexadecimal digits; likeness is the share of equal digits,
+four bits of each bin, hashed with the bin's number, as hexadecimal digits; likeness is the share of equal digits,
 less what agrees by chance.
 
 A text with fewer than five words has one shingle. A text without words, or a null one, has an
@@ -45,11 +45,13 @@ def bins(text: str, width: int = 5) -> Column:
     ordered = f"sort_array(concat({shingles}, array({', '.join(last)})))"
     bin_of = f"shiftrightunsigned({{}}, {64 - BIN_BITS})"
     heads = f"filter(s, (x, i) -> i = 0 or {bin_of.format('x')} <> {bin_of.format('get(s, i - 1)')})"
-    low = f"transform(v, x -> if((x & {(1 << 64 - BIN_BITS) - 1}L) = {(1 << 64 - BIN_BITS) - 1}L, null, cast(x & 15 as tinyint)))"
+    low = f"transform(v, x -> if((x & {(1 << 64 - BIN_BITS) - 1}L) = {(1 << 64 - BIN_BITS) - 1}L, null, x))"
     tries = ", ".join(f"get(b, get(get(o, i), {t}))" for t in range(QUICK))
     filled = f"transform(b, (x, i) -> coalesce(x, {tries}, get(b, filter(get(o, i), j -> get(b, j) is not null)[0])))"
     dense = _bind(_orders(), "o", filled)
-    body = _bind(ordered, "s", _bind(heads, "v", _bind(low, "b", f"if(exists(b, x -> x is null), {dense}, b)")))
+    # a borrowed value gives other digits in each bin, so that short texts do not agree by chance
+    digits = f"transform(if(exists(b, x -> x is null), {dense}, b), (x, i) -> cast(xxhash64(x, i) & 15 as tinyint))"
+    body = _bind(ordered, "s", _bind(heads, "v", _bind(low, "b", digits)))
     return F.expr(_bind(words, "h", f"if(size(h) = 0, null, {body})").replace("\\", "\\\\"))
 
 

@@ -219,7 +219,7 @@ class Matcher:
         """For each word the number of the term it matches, or -1, and the edits needed."""
         term, edits = np.full(len(first), -1, np.int32), np.zeros(len(first), np.int8)
         word, state, at = np.arange(len(first)), np.ones(len(first), np.int32), first.copy()
-        alive = at < end
+        alive = (at < end) & (len(self.term) > 1)  # without terms there is only the dead state
         word, state, at = word[alive], state[alive], at[alive]
         while len(word):
             state = self.table[state * self.width + self.letter[points[at]]]
