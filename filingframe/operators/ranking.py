@@ -76,13 +76,13 @@ def running_totals(df: DataFrame, value: str, sum_cols: Sequence[str], partition
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *keys, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
+        *keys, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__rows_before"),
         *[F.coalesce(F.sum(f"__s_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
         *[F.sum(f"__s_{c}").over(whole).alias(f"total_{c}") for c in sum_cols])
     ordered = Window.partitionBy(*keys, "__bucket").orderBy(F.desc(value))
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = placed.join(offsets, [*keys, "__bucket"]).withColumn(
-        "rank", (F.col("__off_n") + F.row_number().over(ordered) - 1).cast("bigint"))
+        "rank", (F.col("__rows_before") + F.row_number().over(ordered) - 1).cast("bigint"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"__off_{c}") + F.sum(c).over(upto))
-    return out.drop("__bucket", "__off_n", *[f"__off_{c}" for c in sum_cols])
+    return out.drop("__bucket", "__rows_before", *[f"__off_{c}" for c in sum_cols])

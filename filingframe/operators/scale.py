@@ -16,7 +16,7 @@ def standardize(df: DataFrame, columns: Sequence[str], stats_from: DataFrame | N
     """
     src = stats_from if stats_from is not None else df
     stats = src.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+                    *[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     out = {}
     for i, c in enumerate(columns):
         mean, std = stats[f"m{i}"], stats[f"s{i}"]

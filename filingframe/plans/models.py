@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from filingframe.catalog import OFFICER_COLUMNS
 from filingframe.functions.text import tokenize
+from filingframe.operators import scale
 from filingframe.operators.sampling import DEFAULT_SEED
 from filingframe.operators.vocabulary import build_vocabulary
 from filingframe.plans import datasets, evaluate
@@ -91,6 +92,17 @@ def headcount_linear_regression(spark: SparkSession, data_dir: str, seed: int =
     return out
 
 
+def standardize(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The 73 numeric features of the headcount rows on one scale, by the training rows' statistics."""
+    features = feature_columns(spark, data_dir)
+    dated = datasets.scale_panel(spark, data_dir).withColumn("year", F.col("tax_year"))
+    rows = regression_split(datasets.regression_rows(dated, seed=seed), seed).withColumnRenamed("year", "tax_year")
+    rows = stage(rows, f"{run_folder(spark, 'standardize')}/rows")
+    rows = rows.withColumn("split", F.when(F.col("split") == "test", "test").otherwise("train"))
+    scaled = scale.standardize(rows, features, rows.where(F.col("split") == "train"))
+    return scaled.select("ein", "tax_year", "split", F.array(*features).alias("features"))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Test-set R squared, MSE, MAE and MAPE of the linear headcount model."""
     pred = headcount_linear_regression(spark, data_dir, seed)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 YEAR = "index_year"
-# Text is kept exactly: no trimming, quotes escaped by doubling, records may span lines.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True,
+# Text is kept exactly: no trimming, quotes doubled, records may span lines. A control character
+# that no text holds stands for null, so that null and '' stay apart.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "quoteAll": True, "nullValue": "\u0001",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
