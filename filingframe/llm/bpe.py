@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from filingframe.llm import codepoints
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 UNMERGED = np.int64(1) << 40
 
 # scanner states: what the last character left behind
@@ -257,12 +257,6 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _texts(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list[str | None]]]:
-    texts = batch.column(column).to_pylist()
-    for a, b in codepoints.chunks(texts):
-        yield a, texts[a:b]
-
-
 def _with(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     kept = {n: batch.column(n) for n in batch.schema.names if n not in columns}
     return pa.RecordBatch.from_pydict(kept | columns)
@@ -285,7 +279,7 @@ def encode_texts(df: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load(shared.value)
         for batch in batches:
-            for a, texts in _texts(batch, text):
+            for part, texts in codepoints.slices(batch, text):
                 codes = pairs.encode(texts)
                 ids = np.frombuffer(b"".join(codes), "<i4")
                 ends = np.cumsum([0] + [len(c) // 4 for c in codes])
@@ -293,9 +287,10 @@ def encode_texts(df: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
                 heads = np.append(starts, 0)[ends[:-1]] if len(ids) else np.zeros(len(codes), int)
                 starts = starts - np.repeat(heads, np.diff(ends))
                 offsets = pa.array(ends, pa.int32())
-                yield _with(batch.slice(a, len(texts)), {
+                yield _with(part, {
                     "token_ids": pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())),
                     "token_starts": pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int64()))})
+        pairs.cache.clear()
 
     added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())),
              T.StructField("token_starts", T.ArrayType(T.LongType()))]
@@ -329,15 +324,16 @@ def round_trip(df: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load(shared.value)
         for batch in batches:
-            for a, texts in _texts(batch, text):
+            for part, texts in codepoints.slices(batch, text):
                 codes = pairs.encode(texts)
                 back = [pairs.decode(np.frombuffer(c, "<u4")) for c in codes]
                 same = [b == (t or "").encode("utf-8", "surrogatepass") for b, t in zip(back, texts)]
-                yield _with(batch.slice(a, len(texts)), {
+                yield _with(part, {
                     "n_tokens": pa.array([len(c) // 4 for c in codes], pa.int64()),
                     "ids_sha256": pa.array([hashlib.sha256(c).hexdigest() for c in codes]),
                     "decoded_sha256": pa.array([hashlib.sha256(b).hexdigest() for b in back]),
                     "lossless": pa.array(same)}).drop_columns([text])
+        pairs.cache.clear()  # the worker lives on for other tasks
 
     schema = T.StructType([f for f in _schema(df, added) if f.name != text])
     return df.mapInArrow(run, schema)

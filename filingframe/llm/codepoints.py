@@ -5,22 +5,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_CHARS = 1 << 20
+CHUNK_BYTES = 1 << 19
 SPACES = (9, 10, 11, 12, 13, 32)
 
 
-def chunks(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``limit`` characters; a longer text stands alone."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Consecutive rows with about ``limit`` bytes of text, and their texts; a longer text stands alone.
+
+    Only one slice at a time is held as Python strings, which keeps a worker's memory low.
+    """
+    texts = batch.column(column)
     start = size = 0
-    for i, text in enumerate(texts):
-        n = len(text) if text else 0
+    for i, n in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
         if size and size + n > limit:
-            yield start, i
+            yield batch.slice(start, i - start), texts.slice(start, i - start).to_pylist()
             start, size = i, 0
         size += n
     if start < len(texts):
-        yield start, len(texts)
+        yield batch.slice(start), texts.slice(start).to_pylist()
 
 
 def join(texts: list[str | None]) -> tuple[str, np.ndarray, np.ndarray]:

@@ -128,20 +128,20 @@ def _sketch(df: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in codepoints.chunks(texts):
-                hashes, owner = shingle_sets(texts[a:b], width)
-                sizes = np.bincount(owner, minlength=b - a)
+            for part, texts in codepoints.slices(batch, "text"):
+                rows = len(texts)
+                hashes, owner = shingle_sets(texts, width)
+                sizes = np.bincount(owner, minlength=rows)
                 full, heads = np.flatnonzero(sizes), np.flatnonzero(np.diff(owner, prepend=-1))
-                sums = np.zeros((2, b - a), np.uint64)
-                keys = np.zeros((b - a, BANDS), np.int64)
+                sums = np.zeros((2, rows), np.uint64)
+                keys = np.zeros((rows, BANDS), np.int64)
                 if len(heads):
                     for i in range(2):
                         sums[i, full] = np.add.reduceat(codepoints.mix(hashes + np.uint64(i + 1)), heads)
                     keys[full] = band_keys(registers(hashes, heads))
-                offsets = pa.array(np.arange(b - a + 1) * BANDS, pa.int32())
+                offsets = pa.array(np.arange(rows + 1) * BANDS, pa.int32())
                 yield pa.RecordBatch.from_pydict({
-                    "id": batch.column("id").slice(a, b - a), "size": pa.array(sizes, pa.int64()),
+                    "id": part.column("id"), "size": pa.array(sizes, pa.int64()),
                     "set_a": pa.array(sums[0].view(np.int64)), "set_b": pa.array(sums[1].view(np.int64)),
                     "keys": pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))})
 
@@ -155,13 +155,12 @@ def _members(texts: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content = batch.column("text").to_pylist()
-            for a, b in codepoints.chunks(content):
-                hashes, owner = shingle_sets(content[a:b], width)
+            for part, content in codepoints.slices(batch, "text"):
+                hashes, owner = shingle_sets(content, width)
                 heads = np.flatnonzero(np.diff(owner, prepend=-1))
                 rows = registers(hashes, heads)
                 yield pa.RecordBatch.from_pydict({
-                    "id": batch.column("id").slice(a, b - a), "homes": batch.column("homes").slice(a, b - a),
+                    "id": part.column("id"), "homes": part.column("homes"),
                     "members": pa.array([x.tobytes() for x in np.split(hashes, heads[1:])], pa.binary()),
                     "registers": pa.array([x.tobytes() for x in rows], pa.binary())})
 

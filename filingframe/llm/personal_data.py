@@ -331,17 +331,17 @@ def find_spans(df: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, known, spans = batch.column(text).to_pylist(), [], []
-            for a, b in codepoints.chunks(texts):
-                for content, more in zip(texts[a:b], field_spans(texts[a:b], model)):
+            for part, texts in codepoints.slices(batch, text):
+                known, spans = [], []
+                for content, more in zip(texts, field_spans(texts, model)):
                     fixed = pattern_spans(content)
                     more = [s for s in more if all(s[2] <= f[1] or s[1] >= f[2] for f in fixed)]
                     known.append(_ordered(fixed))
                     spans.append(_ordered(fixed + more))
-            kept = {n: batch.column(n) for n in batch.schema.names if n not in ("pattern_spans", "spans")}
-            named = [[[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows] for rows in (known, spans)]
-            yield pa.RecordBatch.from_pydict(kept | {"pattern_spans": pa.array(named[0], kind),
-                                                     "spans": pa.array(named[1], kind)})
+                kept = {n: part.column(n) for n in part.schema.names if n not in ("pattern_spans", "spans")}
+                named = [[[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows] for rows in (known, spans)]
+                yield pa.RecordBatch.from_pydict(kept | {"pattern_spans": pa.array(named[0], kind),
+                                                         "spans": pa.array(named[1], kind)})
 
     fields = [f for f in df.schema.fields if f.name not in ("pattern_spans", "spans")]
     return df.mapInArrow(run, T.StructType(fields + [T.StructField("pattern_spans", span), T.StructField("spans", span)]))
@@ -363,10 +363,8 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text).to_pylist()
-            cleaned = [clean(t, more) for a, b in codepoints.chunks(texts)
-                       for t, more in zip(texts[a:b], field_spans(texts[a:b], model))]
-            place = batch.schema.get_field_index(text)
-            yield batch.set_column(place, text, pa.array(cleaned, pa.string()))
+            for part, texts in codepoints.slices(batch, text):
+                cleaned = [clean(t, more) for t, more in zip(texts, field_spans(texts, model))]
+                yield part.set_column(part.schema.get_field_index(text), text, pa.array(cleaned, pa.string()))
 
     return df.mapInArrow(run, df.schema)

@@ -135,10 +135,10 @@ def _weigh_misspellings(texts: DataFrame, terms: list[Term]) -> list[Term]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, count = Matcher(terms), Counter()
         for batch in batches:
-            toxic = batch.column("toxic").to_pylist()
-            for i, found in enumerate(_matches(matcher, batch.column("text").to_pylist())):
-                if all(edits for _, edits, _, _ in found):
-                    count.update({(term, toxic[i]) for term, _, _, _ in found})
+            for part, texts in codepoints.slices(batch, "text"):
+                for toxic, found in zip(part.column("toxic").to_pylist(), _matches(matcher, texts)):
+                    if all(edits for _, edits, _, _ in found):
+                        count.update({(term, toxic) for term, _, _, _ in found})
         yield pa.RecordBatch.from_pydict({"term": pa.array([t for t, _ in count], pa.int32()),
                                           "toxic": pa.array([t for _, t in count], pa.int32()),
                                           "n": pa.array(count.values(), pa.int64())})
@@ -245,40 +245,40 @@ def context_weight(text: str, start: int, end: int) -> float:
     return weight
 
 
-def _matches(matcher: Matcher, texts: list[str | None]) -> Iterator[list[tuple[int, int, int, int]]]:
+def _matches(matcher: Matcher, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
     """For each whole text its matches: term, edits, start and end."""
-    for a, b in codepoints.chunks(texts):
-        _, points, starts = codepoints.join(texts[a:b])
-        low = _lower()[points]
-        first, end, _ = codepoints.words(points, starts, low == 0)
-        term, edits = matcher.match(low, first, end)
-        found = np.flatnonzero(term >= 0)
-        owner = np.searchsorted(starts, first[found], side="right") - 1
-        out: list[list[tuple[int, int, int, int]]] = [[] for _ in range(a, b)]
-        for i, own in zip(found.tolist(), owner.tolist()):
-            base = starts[own]
-            out[own].append((int(term[i]), int(edits[i]), int(first[i] - base), int(end[i] - base)))
-        yield from out
+    _, points, starts = codepoints.join(texts)
+    low = _lower()[points]
+    first, end, _ = codepoints.words(points, starts, low == 0)
+    term, edits = matcher.match(low, first, end)
+    found = np.flatnonzero(term >= 0)
+    owner = np.searchsorted(starts, first[found], side="right") - 1
+    out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+    for i, own in zip(found.tolist(), owner.tolist()):
+        base = starts[own]
+        out[own].append((int(term[i]), int(edits[i]), int(first[i] - base), int(end[i] - base)))
+    return out
 
 
 def score_texts(df: DataFrame, lexicon: list[Term], text: str = "text") -> DataFrame:
     """Adds ``score``, from 0 to 1, and ``toxic_terms``, the number of matches in the whole text."""
 
+    def score(content: str | None, found: list[tuple[int, int, int, int]]) -> float:
+        clean = 1.0
+        for term, edits, start, end in found:
+            weight = lexicon[term].fuzzy_weight if edits else lexicon[term].weight
+            clean *= 1 - min(weight * context_weight(content, start, end), 0.999)
+        return 1 - clean
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon)
         for batch in batches:
-            texts = batch.column(text).to_pylist()
-            scores, hits = [], []
-            for content, found in zip(texts, _matches(matcher, texts)):
-                clean = 1.0
-                for term, edits, start, end in found:
-                    weight = lexicon[term].fuzzy_weight if edits else lexicon[term].weight
-                    clean *= 1 - min(weight * context_weight(content, start, end), 0.999)
-                scores.append(1 - clean)
-                hits.append(len(found))
-            kept = {n: batch.column(n) for n in batch.schema.names if n not in ("score", "toxic_terms")}
-            yield pa.RecordBatch.from_pydict(kept | {"score": pa.array(scores, pa.float64()),
-                                                     "toxic_terms": pa.array(hits, pa.int64())})
+            for part, texts in codepoints.slices(batch, text):
+                found = _matches(matcher, texts)
+                scores = [score(content, own) for content, own in zip(texts, found)]
+                kept = {n: part.column(n) for n in part.schema.names if n not in ("score", "toxic_terms")}
+                yield pa.RecordBatch.from_pydict(kept | {"score": pa.array(scores, pa.float64()),
+                                                         "toxic_terms": pa.array(map(len, found), pa.int64())})
 
     fields = [f for f in df.schema.fields if f.name not in ("score", "toxic_terms")]
     return df.mapInArrow(run, T.StructType(fields + [T.StructField("score", T.DoubleType()),
