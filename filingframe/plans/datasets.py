@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingframe.catalog import Catalog
 from filingframe.functions.hashing import uniform, uniform_sql
-from filingframe.functions.numeric import signed_log
+from filingframe.functions.numeric import clipped_ratio, signed_log
 from filingframe.operators.ranking import rank_by_uniform
 from filingframe.operators.sampling import DEFAULT_SEED, random_per_entity
 from filingframe.catalog import FIELD_ORDER, OFFICER_COLUMNS
@@ -182,17 +182,24 @@ SELECT neg::BIGINT AS neg, pos::BIGINT AS pos,
 """
 
 
-def scaled(panel_df: DataFrame, cat: Catalog) -> DataFrame:
+def scaled(panel_df: DataFrame, cat: Catalog, ratios: bool = False) -> DataFrame:
     """The scaled table: consensus founding year scaled around 2000, and the signed log of
-    every integer amount and count. Flags, floats and officer pay are left as they are."""
+    every integer amount and count. Flags, floats and officer pay are left as they are.
+
+    With ``ratios``, every field that is a share of its category's total becomes that clipped
+    share, taken before the logs."""
     with_year = with_consensus_year(panel_df, "founded_year")
+    if ratios:
+        shares = {k: clipped_ratio(F.col(k), F.col(total)) for k, total in cat.ratio_pairs()}
+        logs = {k: signed_log(F.col(k)) for k in cat.numeric_keys() if k not in shares}
+        return with_year.withColumns(shares | logs)
     logs = {k: signed_log(F.col(k)) for k in cat.numeric_keys()}
     return with_year.withColumns(logs)
 
 
-def scale_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean panel with a scaled consensus founding year and signed-log amounts."""
-    return scaled(panel(spark, data_dir), catalog(spark, data_dir))
+def scale_panel(spark: SparkSession, data_dir: str, ratios: bool = False) -> DataFrame:
+    """Clean panel with a scaled consensus founding year and signed-log amounts (or shares)."""
+    return scaled(panel(spark, data_dir), catalog(spark, data_dir), ratios)
 
 
 _PANEL_COLUMNS = [k for k in FIELD_ORDER if k not in ("ein", "tax_year", "officer_pay")] + list(OFFICER_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filingframe.operators import clean
 from filingframe.operators.ranking import running_totals
 from filingframe.plans.panel import panel
 from filingframe.plans.sql import clean_panel_cte
@@ -174,11 +175,16 @@ def top_errors(scores: DataFrame, k: int = TOP_ERRORS) -> DataFrame:
     return keyed.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+def _histories(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+    """The clean panel of the organizations in ``chosen`` only; cleaning never mixes organizations."""
+    return clean.clean_panel(tables.filings(spark, data_dir).join(chosen.select("ein"), "ein", "left_semi"))
+
+
 def top_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the test rows the classifier got most wrong in each direction."""
     test = tables.mission_scores(spark, data_dir).where(F.col("split") == "test")
     top = top_errors(test)
-    out = disagreement(top, panel(spark, data_dir))
+    out = disagreement(top, _histories(spark, data_dir, top))
     return out.select("kind", "run_id", "rank", "ein", "tax_year", "pred", "actual", "mission", "disagreement")
 
 
@@ -201,7 +207,8 @@ def ambiguous(scores: DataFrame, k: int = AMBIGUOUS) -> DataFrame:
 def most_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the test rows scored closest to one half."""
     test = tables.mission_scores(spark, data_dir).where(F.col("split") == "test")
-    out = disagreement(ambiguous(test), panel(spark, data_dir))
+    closest = ambiguous(test)
+    out = disagreement(closest, _histories(spark, data_dir, closest))
     return out.select("run_id", "rank", "ein", "tax_year", "pred", "actual", "mission", "disagreement")
 
 

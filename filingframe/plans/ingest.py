@@ -168,15 +168,23 @@ def verify_identity(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def accepted_documents(spark: SparkSession, data_dir: str, cat: Catalog) -> DataFrame:
     """Documents extraction accepts: readable, versioned and with well-formed numbers."""
-    return _versioned(parsed_documents(spark, data_dir, cat)).where(~extract.has_bad_number(cat))
+    return accepted(parsed_documents(spark, data_dir, cat), cat)
+
+
+def accepted(docs: DataFrame, cat: Catalog) -> DataFrame:
+    return _versioned(docs).where(~extract.has_bad_number(cat))
 
 
 def verify_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax year of each accepted document against its record's fiscal period."""
-    cat = _catalog(spark, data_dir)
-    docs = accepted_documents(spark, data_dir, cat).select(
+    return tax_periods(accepted_documents(spark, data_dir, _catalog(spark, data_dir)), full_form_records(spark, data_dir))
+
+
+def tax_periods(accepted: DataFrame, recs: DataFrame) -> DataFrame:
+    """Tax year of each accepted document and the one its record's fiscal period gives."""
+    docs = accepted.select(
         "url", extract.typed_value(F.col(extract.raw_column("tax_year")), "int").try_cast("int").alias("tax_year"))
-    recs = full_form_records(spark, data_dir).where(F.col("url").isNotNull())
+    recs = recs.where(F.col("url").isNotNull())
     period = F.col("tax_period")
     six = period.rlike(r"^[0-9]{6}$")
     year = F.substring(period, 1, 4).cast("int") - F.when(F.substring(period, 5, 2).cast("int") < 12, 1).otherwise(0)
@@ -190,10 +198,15 @@ def verify_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Stored rows against full-form index records for every index year."""
-    chunk_years = tables.index_chunks(spark, data_dir).select(F.col("index_year").cast("int").alias("index_year")).distinct()
-    idx = full_form_records(spark, data_dir).groupBy("index_year").agg(F.count(F.lit(1)).alias("index_records"))
+    return compare_counts(tables.index_chunks(spark, data_dir), tables.filings(spark, data_dir), strict)
+
+
+def compare_counts(chunks: DataFrame, filings: DataFrame, strict: bool = False) -> DataFrame:
+    """Rows of a filing table against the full-form records of the index, by index year."""
+    chunk_years = chunks.select(F.col("index_year").cast("int").alias("index_year")).distinct()
+    idx = index.full_forms(index.scan_index(chunks)).groupBy("index_year").agg(F.count(F.lit(1)).alias("index_records"))
     idx = chunk_years.join(idx, "index_year", "left")
-    stored = tables.filings(spark, data_dir).groupBy("index_year").agg(F.count(F.lit(1)).alias("stored_rows"))
+    stored = filings.groupBy("index_year").agg(F.count(F.lit(1)).alias("stored_rows"))
     # every side has one row per index year
     out = (idx.join(stored, "index_year", "full")
            .select("index_year",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingframe.catalog import Catalog, OFFICER_COLUMNS
@@ -105,6 +105,14 @@ def select_by_role(spark: SparkSession, data_dir: str, role: str = "numeric") ->
 SELECT_BY_ROLE_SQL = f"SELECT {', '.join(NUMERIC_COLUMNS)} FROM filings"
 
 
+def _mean_mode(counts: Column) -> Column:
+    """Mean of the most frequent years in structs of ``n`` and ``y``, or the default without any."""
+    top = F.array_max(F.transform(counts, lambda s: s["n"]))
+    modes = F.filter(counts, lambda s: s["n"] == top)
+    total = F.aggregate(modes, F.lit(0.0), lambda acc, s: acc + s["y"].cast("double"))
+    return F.when(F.size(counts) == 0, F.lit(FOUNDED_DEFAULT)).otherwise(total / F.size(modes))
+
+
 def consensus_year(panel_df: DataFrame, col: str = "founded_year") -> DataFrame:
     """Per EIN, the mean of all tied most frequent valid years (default 2000), and its scaling.
 
@@ -117,11 +125,7 @@ def consensus_year(panel_df: DataFrame, col: str = "founded_year") -> DataFrame:
     per_ein = counts.groupBy("ein").agg(
         F.coalesce(F.sum(F.when(F.col("y").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_valid"),
         F.collect_list(F.when(F.col("y").isNotNull(), F.struct("n", "y"))).alias("years"))
-    top = F.array_max(F.transform("years", lambda s: s["n"]))
-    modes = F.filter("years", lambda s: s["n"] == top)
-    mean_mode = F.aggregate(modes, F.lit(0.0), lambda acc, s: acc + s["y"].cast("double")) / F.size(modes)
-    consensus = F.when(F.size("years") == 0, F.lit(FOUNDED_DEFAULT)).otherwise(mean_mode)
-    return (per_ein.select("ein", "n_valid", consensus.alias("consensus"))
+    return (per_ein.select("ein", "n_valid", _mean_mode(F.col("years")).alias("consensus"))
             .withColumn("scaled", (F.col("consensus") - F.lit(FOUNDED_DEFAULT)) / F.lit(100.0)))
 
 
@@ -143,10 +147,17 @@ FROM e LEFT JOIN modes ON e.ein = modes.ein
 
 
 def with_consensus_year(panel_df: DataFrame, col: str = "founded_year") -> DataFrame:
-    """Replace ``col`` on every row by its organization's scaled consensus year."""
-    scaled = consensus_year(panel_df, col).select("ein", F.col("scaled").alias("__scaled"))
-    joined = panel_df.join(scaled, "ein", "left")
-    return joined.select(*[F.col("__scaled").alias(c) if c == col else F.col(c) for c in panel_df.columns])
+    """Replace ``col`` on every row by its organization's scaled consensus year.
+
+    The panel has one row per organization and tax year, so the years gathered by the window
+    are few, and the panel is computed once.
+    """
+    valid = F.when(F.col(col).between(FOUNDED_MIN, FOUNDED_MAX), F.col(col))
+    rows = panel_df.withColumn("__years", F.collect_list(valid).over(Window.partitionBy("ein")))
+    counts = F.transform(F.array_distinct("__years"), lambda y: F.struct(
+        F.size(F.filter("__years", lambda x: x == y)).alias("n"), y.alias("y")))
+    scaled = (_mean_mode(counts) - F.lit(FOUNDED_DEFAULT)) / F.lit(100.0)
+    return rows.select(*[scaled.alias(c) if c == col else F.col(c) for c in panel_df.columns])
 
 
 def ratios(panel_df: DataFrame, cat: Catalog) -> DataFrame:
@@ -159,13 +170,13 @@ def category_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratios(panel(spark, data_dir), catalog(spark, data_dir))
 
 
-def _clipped_sql(n: str, d: str) -> str:
+def clipped_sql(n: str, d: str) -> str:
     return (f"CASE WHEN {n} IS NULL OR {d} IS NULL THEN 0.0 WHEN {d} = 0 THEN sign({n})::DOUBLE "
             f"ELSE greatest(-1.0, least(1.0, {n}::DOUBLE / {d}::DOUBLE)) END")
 
 
 CATEGORY_RATIOS_SQL = clean_panel_cte(list(NUMERIC_COLUMNS)) + "\nSELECT ein, tax_year, " + ",\n  ".join(
-    f"{_clipped_sql(n, d)} AS {n}_ratio" for n, d in RATIO_COLUMNS) + "\nFROM panel"
+    f"{clipped_sql(n, d)} AS {n}_ratio" for n, d in RATIO_COLUMNS) + "\nFROM panel"
 
 BASELINE_PAIRS = ([(f"minus{i}_endowment", "current_endowment") for i in range(1, 5)]
                   + [(f"officer_{i}", "officer_0") for i in range(1, 5)])
@@ -201,10 +212,6 @@ SIGNED_LOG_SQL = clean_panel_cte(list(NUMERIC_COLUMNS)) + "\nSELECT ein, tax_yea
     f"sign({c})::DOUBLE * ln(abs({c}::DOUBLE) + 1) AS {c}" for c in NUMERIC_COLUMNS) + "\nFROM panel"
 
 
-def with_highest_comp(df: DataFrame) -> DataFrame:
-    return df.withColumn("highest_comp", row_max(*OFFICER_COLUMNS))
-
-
 def highest_comp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest officer pay of each cleaned filing."""
     return panel(spark, data_dir).select("ein", "tax_year", row_max(*OFFICER_COLUMNS).alias("highest_comp"))

@@ -17,7 +17,7 @@ from filingframe.sources import sinks, tables
 HEADER = ("organization_name", "ein", "tax_year", "founded_year", "mission")
 
 
-def _grouped(cat: Catalog) -> list[Column]:
+def grouped(cat: Catalog) -> list[Column]:
     """A filing's columns with its flags, amounts, percentages and officer pays as arrays."""
     arrays = {"flags": cat.flag_keys(), "amounts": cat.numeric_keys(), "percents": cat.keys_of("float"),
               "officers": OFFICER_COLUMNS}
@@ -31,7 +31,7 @@ def _new_folder(spark: SparkSession, job: str) -> str:
 def load_years(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """The stored rows of the chosen index years, or of all; a year that is not stored is an error."""
     rows = sinks.load_years(spark, tables.table_path(data_dir, tables.FILINGS), years)
-    return rows.select(*_grouped(catalog(spark, data_dir)), "index_year", "index_pos")
+    return rows.select(*grouped(catalog(spark, data_dir)), "index_year", "index_pos")
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     filings, path = tables.filings(spark, data_dir), _new_folder(spark, "write_table")
     sinks.write_table(filings, path, fmt="csv")
     rows = sinks.read_table(spark, path, "csv", filings.schema)
-    return rows.select(*_grouped(catalog(spark, data_dir)), "index_year", "index_pos")
+    return rows.select(*grouped(catalog(spark, data_dir)), "index_year", "index_pos")
 
 
 def compact_year(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None,
@@ -53,7 +53,7 @@ def compact_year(spark: SparkSession, data_dir: str, years: Sequence[int] | None
     for row in stored.select("index_year").distinct().orderBy("index_year").collect():  # one row per year
         sinks.compact_year(spark, source, target, row.index_year, files)
     rows = spark.read.parquet(target).withColumn("file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    return rows.select(*_grouped(catalog(spark, data_dir)), F.col("index_year").cast("int").alias("index_year"),
+    return rows.select(*grouped(catalog(spark, data_dir)), F.col("index_year").cast("int").alias("index_year"),
                        "index_pos", "file")
 
 
@@ -62,5 +62,5 @@ def index_year_panel(spark: SparkSession, data_dir: str, years: Sequence[int] |
     rows = sinks.load_years(spark, tables.table_path(data_dir, tables.FILINGS), years)
     rows = clean.drop_placeholders(clean.fill_text(rows)).withColumn("listed", F.col("index_year"))
     panel = clean.latest_per_key(rows, keys=("listed", *clean.KEYS))
-    return (panel.select("index_year", *_grouped(catalog(spark, data_dir)))
+    return (panel.select("index_year", *grouped(catalog(spark, data_dir)))
             .orderBy("index_year", "tax_year", "ein"))

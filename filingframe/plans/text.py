@@ -183,22 +183,20 @@ def training_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH
 def word_shares(panel_df: DataFrame, words: Sequence[str], years: Sequence[int], length: int = SEQUENCE_LENGTH) -> DataFrame:
     """(word, tax_year, rows, with_word, share) for every word and year in the lists.
 
-    Each filing's first ``length`` tokens are de-duplicated, so repeats count once; counts
-    combine map-side, and only year totals and word counts (bounded by the lists) meet in
-    the final join.
+    One aggregate by year counts the filings and, for each word, those whose first ``length``
+    tokens hold it. The list of years keeps a year without filings.
     """
-    spark = panel_df.sparkSession
-    words_arr = F.array(*[F.lit(w) for w in words])
     rows = (panel_df.where(F.col("tax_year").isin(*years))
-            .select("tax_year", F.array_distinct(F.slice(tokenize(F.col("mission")), 1, length)).alias("toks")))
-    totals = rows.groupBy("tax_year").agg(F.count(F.lit(1)).alias("rows"))
-    hits = (rows.select("tax_year", F.explode(F.array_intersect("toks", words_arr)).alias("word"))
-            .groupBy("tax_year", "word").agg(F.count(F.lit(1)).alias("with_word")))
-    # every (year, word) pair of the two parameter lists
-    grid = spark.createDataFrame([(int(y), w) for y in years for w in words], "tax_year int, word string")
-    out = (grid.join(F.broadcast(totals), "tax_year", "left").join(F.broadcast(hits), ["tax_year", "word"], "left")
-           .select("word", "tax_year", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                   F.coalesce("with_word", F.lit(0)).cast("bigint").alias("with_word")))
+            .select("tax_year", F.slice(tokenize(F.col("mission")), 1, length).alias("toks")))
+    counts = rows.groupBy("tax_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array(*[F.count_if(F.array_contains("toks", w)) for w in words]).alias("hits"))
+    listed = panel_df.sparkSession.createDataFrame([(int(y),) for y in years], "tax_year int")
+    named = F.array(*map(F.lit, words))
+    out = (listed.join(counts, "tax_year", "left")
+           .select("tax_year", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "hits",
+                   F.posexplode(named).alias("at", "word"))
+           .select("word", "tax_year", "rows", F.coalesce(F.get("hits", F.col("at")), F.lit(0)).cast("bigint").alias("with_word")))
     return out.withColumn("share", F.when(F.col("rows") > 0, F.col("with_word") / F.col("rows")))
 
 
@@ -258,20 +256,18 @@ def popularity_change(spark: SparkSession, data_dir: str, size: int = VOCAB_SIZE
     y0, y1 = years
     rows = (panel(spark, data_dir).where(F.col("tax_year").isin(y0, y1))
             .select("tax_year", F.array_distinct(F.slice(tokenize(F.col("mission")), 1, SEQUENCE_LENGTH)).alias("toks")))
-    totals = rows.groupBy("tax_year").agg(F.count(F.lit(1)).alias("rows"))
-    band = vocab.select("token", "token_id")
-    hits = (rows.select("tax_year", F.explode("toks").alias("token"))
-            .join(F.broadcast(band.select("token")), "token", "left_semi")
-            .groupBy("token", "tax_year").agg(F.count(F.lit(1)).alias("hits")))
-    # shares per (token, year); the year totals have at most two rows
-    shares = (hits.join(F.broadcast(totals), "tax_year")
-              .select("token", "tax_year", (F.col("hits") / F.col("rows")).alias("share")))
-    wide = shares.groupBy("token").pivot("tax_year", [y0, y1]).agg(F.first("share"))
-    present = {r["tax_year"] for r in totals.collect()}
-    p0 = F.coalesce(F.col(str(y0)), F.lit(0.0)) if y0 in present else F.lit(None).cast("double")
-    p1 = F.coalesce(F.col(str(y1)), F.lit(0.0)) if y1 in present else F.lit(None).cast("double")
-    out = (band.join(F.broadcast(wide), "token", "left")
-           .select("token", "token_id", p0.alias(f"p{y0}"), p1.alias(f"p{y1}")))
+    # a null token stands for the filing itself, so its counts are the years' totals
+    band = vocab.select("token", F.col("token_id").cast("int").alias("token_id"))
+    band = band.unionByName(spark.createDataFrame([(None, None)], "token string, token_id int"))
+    counts = (rows.select("tax_year", F.explode(F.array_append("toks", F.lit(None).cast("string"))).alias("word"))
+              .groupBy("word").agg(*[F.count_if(F.col("tax_year") == y).alias(f"n{y}") for y in years]))
+    found = band.join(counts, band.token.eqNullSafe(counts.word), "left")
+    everything = Window.partitionBy()  # as many rows as the band has words
+    shares = []
+    for y in years:
+        total = F.max(F.when(F.col("token").isNull(), F.col(f"n{y}"))).over(everything)
+        shares.append(F.when(total > 0, F.coalesce(f"n{y}", F.lit(0)) / total).alias(f"p{y}"))
+    out = found.select("token", "token_id", *shares).where(F.col("token").isNotNull())
     change = F.when(F.col(f"p{y0}") > 0, (F.col(f"p{y1}") - F.col(f"p{y0}")) / F.col(f"p{y0}"))
     return out.withColumn("change", change).orderBy(F.asc_nulls_last("change"), "token")
 

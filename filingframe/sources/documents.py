@@ -11,13 +11,17 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.select("url", "xml").dropDuplicates(["url"])
 
 
-def attach(records: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each index record with its document; records without one keep their row.
+def join_by_url(records: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each index record with the columns of its document, null where there is none.
 
-    A record without a URL joins under a stand-in of its own, which no document has, so such
-    records do not crowd one shuffle partition.
+    ``docs`` has one row per URL. A record without a URL joins under a stand-in of its own,
+    which no document has, so such records do not crowd one shuffle partition.
     """
     stand_in = F.concat_ws(":", F.lit("no url"), "index_year", "index_pos")
     keyed = records.withColumn("__key", F.coalesce("url", stand_in))
-    found = distinct_documents(docs).withColumnRenamed("url", "__key")
-    return keyed.join(found, "__key", "left").drop("__key").withColumn("found", F.col("xml").isNotNull())
+    return keyed.join(docs.withColumnRenamed("url", "__key"), "__key", "left").drop("__key")
+
+
+def attach(records: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each index record with its document; records without one keep their row."""
+    return join_by_url(records, distinct_documents(docs)).withColumn("found", F.col("xml").isNotNull())

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from filingframe.plans import datasets, evaluate, explore, ingest, panel, text
+from filingframe.plans import datasets, evaluate, explore, growth, ingest, panel, text
 
 CASES = {
     "index_scan": (ingest.index_scan, ingest.INDEX_SCAN_SQL),
@@ -60,6 +60,8 @@ CASES = {
     "class_balance": (datasets.class_balance, datasets.CLASS_BALANCE_SQL),
     "class_weights": (datasets.class_weights, datasets.CLASS_WEIGHTS_SQL),
     "scale_panel": (datasets.scale_panel, datasets.SCALE_PANEL_SQL),
+    "growth_dataset": (lambda spark, data_dir: growth.growth_dataset(spark, data_dir).drop(
+        "founded_year", "flags", "percents", "officers"), growth.GROWTH_SQL),
 }
 
 
