@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from filingframe.plans import datasets, evaluate, explore, ingest, models, panel, stored, text
+from filingframe.plans import datasets, evaluate, explore, growth, ingest, models, panel, refresh, stored, text
 from filingframe.session import build_session
 
-MODULES = (ingest, panel, explore, text, datasets, evaluate, models, stored)
+MODULES = (ingest, panel, explore, text, datasets, evaluate, models, stored, growth, refresh)
 
 
 def find_job(name: str):

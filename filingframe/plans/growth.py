@@ -84,8 +84,8 @@ def growth_forecast_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     models as ``models/<measure>``, the forecasts and the test metrics of each measure.
     """
     folder = folder or run_folder(spark, "growth_forecast")
-    rows = stage(split_organizations(growth_dataset(spark, data_dir), seed), f"{folder}/rows")
-    rows = with_features(rows)
+    rows = stage(growth_dataset(spark, data_dir), f"{folder}/growth")
+    rows = stage(with_features(split_organizations(rows, seed)), f"{folder}/rows")
     for name in MEASURES:
         learner = RandomForestRegressor(featuresCol="features", labelCol=f"{name}_growth", predictionCol=f"{name}_predicted",
                                numTrees=TREES, maxDepth=DEPTH, seed=seed)
