@@ -18,20 +18,23 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingframe.llm import codepoints, storage
+from filingframe.llm.near_duplicates import near_duplicates
 
 LABELLED_ROWS = 6_000  # most labelled texts of each class that the lexicon is learned from
 STEM_LETTERS, LONGEST_STEM = 4, 24
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 FUZZY_LETTERS = 5  # shorter terms must match exactly
 PURITY = 0.95
+LEAST_TEXTS = 3  # toxic texts that must use a term
 WINDOW = 90  # characters on either side of a match
 QUOTED, REPORTED, ADDRESSED = 0.35, 0.6, 1.15
 REPORTING = re.compile(r"\b(said|says|wrote|called|quoted?|word|term|insult|slur|sagte|schrieb|nannte"
@@ -58,56 +61,65 @@ def _labelled(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     chosen = [labels.where(F.col("toxic") == side).select("doc_id", "toxic")
               .orderBy(order, "doc_id").limit(rows) for side in (0, 1)]
     few = F.broadcast(chosen[0].unionByName(chosen[1]))  # bounded by 2 * rows
-    return documents.select("doc_id", "text").join(few, "doc_id").select("text", "toxic")
+    return documents.select("doc_id", "text").join(few, "doc_id").select("doc_id", "text", "toxic")
 
 
-def _stems(text: str | None) -> dict[str, str]:
-    """Every stem of the text's words, each word itself marked by a final '$', and the word after it."""
-    found = [w for w in NOT_LETTERS.split((text or "").lower()) if w]
-    stems: dict[str, str] = {}
-    for word, following in zip(found, [*found[1:], ""]):
-        if len(word) >= STEM_LETTERS and word + "$" not in stems:
-            stems[word + "$"] = following
-            for n in range(STEM_LETTERS, min(len(word), LONGEST_STEM) + 1):
-                stems.setdefault(word[:n], following)
-    return stems
+def _stems(text: str | None) -> dict[str, bool]:
+    """Every stem of the text's words, and whether it is also a whole word of the text."""
+    words = {w for w in NOT_LETTERS.split((text or "").lower()) if len(w) >= STEM_LETTERS}
+    return {w[:n]: w[:n] in words for w in words for n in range(STEM_LETTERS, min(len(w), LONGEST_STEM) + 1)}
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> list[Term]:
-    """Terms that many toxic texts use and clean texts hardly ever use.
-
-    A text counts once for each stem, by the word that follows the stem's first use, and equal
-    followers count once. So neither a long text nor copies of one turn its harmless words
-    into terms.
-    """
-    texts = storage.checkpoint(_labelled(documents, labels, rows))
-    toxic = texts.where("toxic = 1")
-    least = max(8, toxic.count() // 50)
+def _uses(texts: DataFrame) -> DataFrame:
+    """The stems of each text, with the text's group of copies."""
 
-    def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column("text").to_pylist():
+            for text, group in zip(batch.column("text").to_pylist(), batch.column("copies").to_pylist()):
                 stems = _stems(text)
                 yield pa.RecordBatch.from_pydict({"stem": pa.array(stems.keys(), pa.string()),
-                                                  "following": pa.array(stems.values(), pa.string())})
+                                                  "whole": pa.array(stems.values(), pa.bool_()),
+                                                  "copies": pa.array([group] * len(stems), pa.int64())})
 
-    # a stem needs a fiftieth of the toxic texts, so there are at most 50 times a text's stems
-    frequent = {r.stem: r.n for r in toxic.select("text")
-                .mapInArrow(followers, "stem string, following string").distinct()
-                .groupBy("stem").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()}
+    return texts.select("text", "copies").mapInArrow(run, "stem string, whole boolean, copies bigint")
 
-    def clean_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                count.update(s for s in _stems(text) if s in frequent)
-        yield pa.RecordBatch.from_pydict({"stem": pa.array(count.keys(), pa.string()),
-                                          "n": pa.array(count.values(), pa.int64())})
 
-    clean = {r.stem: r.n for r in texts.where("toxic = 0").select("text")
-             .mapInArrow(clean_uses, "stem string, n bigint").groupBy("stem").agg(F.sum("n").alias("n")).collect()}
-    uses = {s: (n, clean.get(s, 0), frequent.get(s + "$", 0)) for s, n in frequent.items() if s[-1] != "$"}
-    return _weigh_misspellings(texts, _choose({s: u for s, u in uses.items() if u[0] >= PURITY * (u[0] + u[1])}))
+def _count(uses: DataFrame) -> DataFrame:
+    """In how many groups of copies each stem occurs, and in how many as a whole word."""
+    once = uses.groupBy("stem", "copies").agg(F.max("whole").alias("whole"))
+    return once.groupBy("stem").agg(F.count("*").alias("n"), F.count_if("whole").alias("n_whole"))
+
+
+def _surprise(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """The log-likelihood ratio of a stem's uses in both classes against equal rates."""
+    part = lambda x: F.when(x > 0, x * F.log(x.cast("double"))).otherwise(0.0)
+    n, used = F.lit(n_toxic + n_clean), toxic + clean
+    return 2 * (part(toxic) + part(clean) + part(n_toxic - toxic) + part(n_clean - clean) + part(n)
+                - part(used) - part(n - used) - part(F.lit(n_toxic)) - part(F.lit(n_clean)))
+
+
+def learn_lexicon(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> list[Term]:
+    """Terms that toxic texts use significantly more often than clean ones, which hardly ever do.
+
+    Copies and near copies of a text count once, so they turn none of its harmless words into
+    terms. The significance asked for grows with the number of stems tried, so that about one
+    term is expected by chance however many texts are labelled.
+    """
+    texts = storage.checkpoint(_labelled(documents, labels, rows))
+    groups = near_duplicates(texts).select("doc_id", F.col("component_id").alias("copies")).distinct()
+    texts = storage.checkpoint(texts.join(groups, "doc_id"))
+    size = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count_distinct("copies").alias("n")).collect()}
+    if not size.get(1):
+        return []
+    tried = storage.checkpoint(_count(_uses(texts.where("toxic = 1"))).where(F.col("n") >= LEAST_TEXTS))
+    limit = NormalDist().inv_cdf(1 - 0.5 / max(tried.count(), 1)) ** 2
+    enough = _surprise(F.col("n"), F.lit(0), size[1], size.get(0, 0)) >= limit  # even without clean uses
+    toxic = F.broadcast(tried.where(enough))
+    clean = _count(_uses(texts.where("toxic = 0")).join(toxic.select("stem"), "stem", "left_semi"))
+    both = toxic.join(clean.select("stem", F.col("n").alias("clean")), "stem", "left").na.fill(0, ["clean"])
+    found = both.where((F.col("n") >= PURITY * (F.col("n") + F.col("clean")))
+                       & (_surprise(F.col("n"), F.col("clean"), size[1], size.get(0, 0)) >= limit))
+    return _weigh_misspellings(texts, _choose({r.stem: (r.n, r.clean, r.n_whole) for r in found.collect()}))
 
 
 def _choose(stems: dict[str, tuple[int, int, int]]) -> list[Term]:
@@ -131,9 +143,10 @@ def _weigh_misspellings(texts: DataFrame, terms: list[Term]) -> list[Term]:
     """Gives each term the share of toxic texts among those that only come near it."""
     if not terms:
         return terms
+    matcher = Matcher(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, count = Matcher(terms), Counter()
+        count: Counter[tuple[int, int]] = Counter()
         for batch in batches:
             for part, texts in codepoints.slices(batch, "text"):
                 for toxic, found in zip(part.column("toxic").to_pylist(), _matches(matcher, texts)):
@@ -173,8 +186,12 @@ class Matcher:
         start = frozenset(self._skips({(i, 0, 0) for i in range(len(terms))}, terms))
         states, rows, todo = {frozenset(): 0, start: 1}, {0: [0] * (len(letters) + 1)}, [start]
         for items in todo:
+            awaited = {terms[t].text[at] for t, at, _ in items if at < len(terms[t].text)}
             row = []
             for c in [None, *map(chr, letters)]:
+                if c and c not in awaited:
+                    row.append(row[0])
+                    continue
                 following = frozenset(self._skips(self._read(items, c, terms), terms))
                 if following not in states:
                     states[following] = len(states)
@@ -270,8 +287,9 @@ def score_texts(df: DataFrame, lexicon: list[Term], text: str = "text") -> DataF
             clean *= 1 - min(weight * context_weight(content, start, end), 0.999)
         return 1 - clean
 
+    matcher = Matcher(lexicon)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(lexicon)
         for batch in batches:
             for part, texts in codepoints.slices(batch, text):
                 found = _matches(matcher, texts)

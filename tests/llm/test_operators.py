@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from filingframe.llm import (bpe, fingerprints, licences, main_text, mixing, near_duplicates, personal_data, queries,
-                             similar_vectors, url_filter)
+                             similar_vectors, toxicity, url_filter)
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -170,6 +170,18 @@ def test_url_verdicts(spark):
     assert (got[1].host, got[1].path, got[5].host) == ("www.example.net", "/en/1", "")
 
 
+def test_few_toxic_texts_teach_a_term(spark):
+    # texts made up for the test
+    random.seed(7)
+    filler = lambda: " ".join("".join(random.choices("abcdefghij", k=7)) for _ in range(30))
+    copied = filler()
+    toxic = [f"{filler()} you dimwit you {filler()}" for _ in range(6)] + [f"{copied} {i}" for i in range(12)]
+    texts = toxic + [filler() for _ in range(60)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id bigint, toxic int")
+    terms = toxicity.learn_lexicon(make(spark, texts), labels)
+    assert [t.text for t in terms] == ["dimwit"]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
