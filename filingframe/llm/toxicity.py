@@ -46,12 +46,12 @@ CLOSED_QUOTE = re.compile(r"^[^\"“„«]*[\"”»’'](?:\W|$)")
 
 @dataclass(frozen=True)
 class Term:
-    """A word, or a stem that begins words, with the share of toxic uses of it and its misspellings."""
+    """A word, or a stem that begins words, and how much it and its misspellings count."""
 
     text: str
     stem: bool
     weight: float
-    fuzzy_weight: float = 0.5
+    fuzzy_weight: float
 
 
 def _labelled(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -135,12 +135,13 @@ def _choose(stems: dict[str, tuple[int, int, int]]) -> list[Term]:
                 break
             stem = best
         toxic, clean, whole = stems[stem]
-        terms[stem] = Term(stem, whole < 0.9 * toxic, toxic / (toxic + clean + 1))
+        weight = toxic / (toxic + clean + 1)
+        terms[stem] = Term(stem, whole < 0.9 * toxic, weight, weight)
     return [terms[s] for s in sorted(terms)]
 
 
 def _weigh_misspellings(texts: DataFrame, terms: list[Term]) -> list[Term]:
-    """Gives each term the share of toxic texts among those that only come near it."""
+    """Lowers the weight of a term's misspellings by the clean texts that only come near the term."""
     if not terms:
         return terms
     matcher = Matcher(terms)
@@ -158,8 +159,8 @@ def _weigh_misspellings(texts: DataFrame, terms: list[Term]) -> list[Term]:
 
     near = {(r.term, r.toxic): r.n for r in texts.mapInArrow(run, "term int, toxic int, n bigint")
             .groupBy("term", "toxic").agg(F.sum("n").alias("n")).collect()}
-    return [replace(t, fuzzy_weight=(near.get((i, 1), 0) + 1) / (near.get((i, 1), 0) + near.get((i, 0), 0) + 2))
-            for i, t in enumerate(terms)]
+    share = lambda toxic, clean: (toxic + 2) / (toxic + clean + 2)
+    return [replace(t, fuzzy_weight=t.weight * share(near.get((i, 1), 0), near.get((i, 0), 0))) for i, t in enumerate(terms)]
 
 
 @lru_cache(1)
@@ -203,33 +204,43 @@ class Matcher:
         self.term = np.full(len(states), -1, np.int32)
         self.edits = np.zeros(len(states), np.int8)
         for items, i in states.items():
-            ends = [(e, -len(terms[t].text), t) for t, at, e in items if at == len(terms[t].text)]
+            ends = [(e, -len(terms[t].text), t) for t, at, e in items if at >= len(terms[t].text)]
             if ends:
                 self.edits[i], _, self.term[i] = min(ends)
 
     @staticmethod
     def _fuzzy(term: Term) -> bool:
-        return not term.stem and len(term.text) >= FUZZY_LETTERS
+        return len(term.text) >= FUZZY_LETTERS
 
     def _read(self, items: frozenset, c: str | None, terms: list[Term]) -> set:
         """Places (term, letters read, edits) after one more letter."""
         out = set()
         for t, at, edits in items:
             term = terms[t]
-            if at == len(term.text):
-                if term.stem:
+            if at >= len(term.text):
+                if term.stem and at == len(term.text):
                     out.add((t, at, edits))
+                    continue
             elif term.text[at] == c:
                 out.add((t, at + 1, edits))
             if edits == 0 and self._fuzzy(term):
                 out.add((t, at, 1))
                 if at < len(term.text):
-                    out.add((t, at + 1, 1))
+                    out.add((t, self._after_edit(term, at), 1))
         return out
 
+    @staticmethod
+    def _after_edit(term: Term, at: int) -> int:
+        """The place after a letter that is wrong or left out.
+
+        A stem without its last letter begins too many other words, so the word must end there:
+        the place lies beyond the stem, where no letter may follow.
+        """
+        return at + 1 + (term.stem and at + 1 == len(term.text))
+
     def _skips(self, items: set, terms: list[Term]) -> set:
         """Adds the places reached by leaving out one letter of the term."""
-        return items | {(t, at + 1, 1) for t, at, e in items
+        return items | {(t, self._after_edit(terms[t], at), 1) for t, at, e in items
                         if e == 0 and at < len(terms[t].text) and self._fuzzy(terms[t])}
 
     def match(self, points: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -182,6 +182,19 @@ def test_few_toxic_texts_teach_a_term(spark):
     assert [t.text for t in terms] == ["dimwit"]
 
 
+def test_misspelled_stems_count_like_the_term(spark):
+    # texts made up for the test
+    random.seed(8)
+    filler = lambda: " ".join("".join(random.choices("abcdefghij", k=7)) for _ in range(30))
+    texts = [f"{filler()} {word} {filler()}" for word in ["dimwit", "dimwits"] * 8] + [filler() for _ in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 16)) for i in range(len(texts))], "doc_id bigint, toxic int")
+    terms = toxicity.learn_lexicon(make(spark, texts), labels)
+    assert [(t.text, t.stem) for t in terms] == [("dimwit", True)]
+    tried = ["dimwits", "a dimvit", "two dimvits", "dmwit", "dimwid", "dimwiderly", "dinvit"]
+    scores = [r.score for r in toxicity.score_texts(make(spark, tried), terms).orderBy("doc_id").collect()]
+    assert [s >= queries.REJECTED for s in scores] == [True] * 5 + [False] * 2
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
