@@ -35,13 +35,13 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 FUZZY_LETTERS = 5  # shorter terms must match exactly
 PURITY = 0.95
 LEAST_TEXTS = 3  # toxic texts that must use a term
-WINDOW = 90  # characters on either side of a match
+WINDOW = 90  # characters on either side of a match that are searched for reporting words and the reader
 QUOTED, REPORTED, ADDRESSED = 0.35, 0.6, 1.15
 REPORTING = re.compile(r"\b(said|says|wrote|called|quoted?|word|term|insult|slur|sagte|schrieb|nannte"
                        r"|wort|dit|écrit|mot|appelé|dijo|escribió|palabra|llamó)\b", re.I)
 READER = re.compile(r"\b(you|your|you're|du|dich|dein|tu|toi|vous|tú|eres|usted)\b", re.I)
-OPEN_QUOTE = re.compile(r"(?:^|[\s(])[\"“„«‘'](?=\S)[^\"”»“„«]*$")
-CLOSED_QUOTE = re.compile(r"^[^\"“„«]*[\"”»’'](?:\W|$)")
+QUOTE_MARK = re.compile("[\"“”„«»‘’‚']")
+CLOSING = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "‚": "‘’", "'": "'"}
 
 
 @dataclass(frozen=True)
@@ -260,11 +260,33 @@ class Matcher:
         return term, edits
 
 
-def context_weight(text: str, start: int, end: int) -> float:
-    """How much a match counts, judged by the characters around it."""
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where the text's quotations begin and end, however long they are.
+
+    A mark that opens again before it is closed begins anew, except at the start of a paragraph,
+    where it carries the quotation on. A mark that is never closed quotes nothing.
+    """
+    opened: dict[str, int] = {}
+    found = []
+    for m in QUOTE_MARK.finditer(text):
+        mark, at = m[0], m.start()
+        before, after = text[at - 1:at] if at else "", text[at + 1:at + 2]
+        begins = (not before or before.isspace() or before in "([") and (mark in "«„“" or bool(after.strip()))
+        ends = not (after.isalnum() or after == "_")
+        closes = [o for o in opened if mark in CLOSING[o]]
+        if closes and ends and not (begins and mark in "\"'"):
+            last = max(closes, key=opened.__getitem__)
+            found.append((opened.pop(last), at))
+        elif begins and mark in CLOSING and not (mark in opened and before == "\n"):
+            opened[mark] = at
+    return found
+
+
+def context_weight(text: str, start: int, end: int, quoted: list[tuple[int, int]]) -> float:
+    """How much a match counts, judged by the quotations of the text and the words around it."""
     before, after = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
     weight = 1.0
-    if OPEN_QUOTE.search(before) and CLOSED_QUOTE.search(after):
+    if any(first < start and end <= last for first, last in quoted):
         weight *= QUOTED
         if REPORTING.search(before) or REPORTING.search(after):
             weight *= REPORTED
@@ -292,10 +314,10 @@ def score_texts(df: DataFrame, lexicon: list[Term], text: str = "text") -> DataF
     """Adds ``score``, from 0 to 1, and ``toxic_terms``, the number of matches in the whole text."""
 
     def score(content: str | None, found: list[tuple[int, int, int, int]]) -> float:
-        clean = 1.0
+        clean, quoted = 1.0, quotations(content) if found else []
         for term, edits, start, end in found:
             weight = lexicon[term].fuzzy_weight if edits else lexicon[term].weight
-            clean *= 1 - min(weight * context_weight(content, start, end), 0.999)
+            clean *= 1 - min(weight * context_weight(content, start, end, quoted), 0.999)
         return 1 - clean
 
     matcher = Matcher(lexicon)

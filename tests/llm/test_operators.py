@@ -195,6 +195,17 @@ def test_misspelled_stems_count_like_the_term(spark):
     assert [s >= queries.REJECTED for s in scores] == [True] * 5 + [False] * 2
 
 
+def test_long_quotations_are_recognised(spark):
+    # texts made up for the test
+    long = "and so it went on for a while, as it doesn't stop " * 6
+    term = [toxicity.Term("dimwit", False, 0.95, 0.95)]
+    quoted = [f'"{long} dimwit {long}"', f"“{long} dimwit {long}”", f"„{long} dimwit {long}“ he wrote", f"« {long} dimwit {long} »",
+              f"'{long} dimwit {long}'", f'"{long}\n\n"{long} dimwit\n\n"{long}" was all', '("dimwit")', "‘a dimwit’, she said"]
+    plain = [f'"{long}" dimwit "{long}"', f'5" {long} dimwit {long}', f'"{long} dimwit {long}', f"it's {long} dimwit", "dimwit"]
+    scores = [r.score for r in toxicity.score_texts(make(spark, quoted + plain), term).orderBy("doc_id").collect()]
+    assert [s < queries.REJECTED for s in scores] == [True] * len(quoted) + [False] * len(plain)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
