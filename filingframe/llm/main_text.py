@@ -1,8 +1,10 @@
 """The main text of web pages, from flat blocks of text.
 
 A page is cut at its block elements. Each block is described by its number of words, the share
-of them inside links, the same figures for its neighbours, and the kind of section it stands
-in. A decision tree trained on the small labelled pages below tells article text from menus,
+of them inside links, the same figures for its neighbours, the kind of section it stands in,
+and, where a class, id or role hints at a side matter, the share of the page's words outside that
+section: a wrapper of the whole page leaves nearly none. The page's first article, or a main
+element, ends the hints around it. A decision tree trained on the small labelled pages below tells article text from menus,
 headers, footers, sidebars, notices, adverts, forms and comments. Scripts, styles and markup
 never become text.
 
@@ -36,7 +38,8 @@ HINT = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumb
                   r"header|masthead|menu|nav|navigation|navbar|newsletter|notices?|popup|promo|promoted|related|replies|"
                   r"share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-FIGURES = 9
+# classes that tell what a page has, not what a section is
+STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
 
 # Pages made up for training; article blocks begin with '+'.
 LABELLED = (
@@ -56,6 +59,28 @@ LABELLED = (
     "<section class=sidebar><p>The most read stories of the week, chosen by our readers and editors</section><section>"
     "<h2>+The museum</h2><p>+It shows boats and nets.<p>+Entry is free on Sundays, when guides tell how fishing was done."
     "</section><div class='share-links'>Tell a friend</div><ul><li><a href=1>One</a><li><a href=2>Two</a></ul>",
+    "<div class='page sidebar right'><ul><li><a href=a>Home</a><li><a href=b>Letters</a></ul><h1><a href=c>+The old ferry</a>"
+    "</h1><p>+The ferry crossed the river for eighty years, first with oars and later with an engine that the smith had "
+    "built from parts of a threshing machine.<p>+Nobody paid on Sundays.<p>+When the bridge opened, the ferryman tied "
+    "the boat to a willow, and there it lay until the flood took both of them away.</div>",
+    "<nav><a href=a>Home</a></nav><article><h2><a href=b>+Owls in the barn</a></h2><p>+Two owls have moved in.<h3>+Sources"
+    "</h3><ul><li><a href=c>+Birds of the valley, second edition</a><li><a href=d>+Owl counts</a></ul></article><div "
+    "class=related><h3><a href=e>Bats in the attic</a></h3><p>They came in May and stayed until the first frost.</div>",
+    "<ul><li><a href=a>Home</a><li><a href=b>Garden</a></ul><div><h2><a href=c>+Pruning apple trees</a></h2><p>+Cut in late "
+    "winter, when the buds still sleep, and leave the strongest branches.<h2><a href=d>+Tools</a></h2><p>+A sharp saw and "
+    "a ladder are enough for most trees.</div><div class=comments><p>Last year I cut mine far too late, in April, and "
+    "there was not a single apple on it in autumn, so please do listen to this advice and cut early.<p>Thanks!</div>",
+    "<article><header><a href=a>Village life</a></header><h1>+The baker</h1><p>+She opens at five.<div class=share>Send this to "
+    "a friend</div><p>+By noon all the bread is gone, and she sleeps.<aside>More about bread and its long history in the "
+    "valley</aside><footer>Written by the editors of the village page</footer></article><div class=comments><article>"
+    "<p>Her rye bread is the best that I have ever eaten, and I have eaten a lot of it.</article><article><p>True!"
+    "</article></div>",
+    "<article><h1>+Frost</h1><p>+It came early.<p>+Cover the roses.<p><a href=a>+Frost dates</a></article><a href=b>Home</a>",
+    "<h1>+Snow</h1><p>+It fell all night, and in the morning the road to the valley was closed.<p>+Stay at home.",
+    "<div><a href=a>Home</a> <a href=b>Woods</a></div><h1>+Mushrooms</h1><p>+Only take those that you "
+    "know well, and leave the small ones for the next walk.<p><a href=c>+The full list of mushrooms that grow in the woods "
+    "around the valley</a><p>+Go early.<p>+After rain the best places are under old beeches and along the northern path.<ul>"
+    "<li><a href=d>Older</a><li><a href=e>Newer</a></ul>",
 )
 
 Block = tuple[str, list[float]]
@@ -63,18 +88,19 @@ Block = tuple[str, list[float]]
 
 def blocks(page: str | None) -> list[Block]:
     """The page's blocks of text, each with its figures."""
-    found: list[tuple[str, int, float, int, int, int]] = []
+    found: list[tuple[str, int, float, bool, bool, int, int]] = []
     parts: list[str] = []
     linked, link, heading = 0, 0, 0
-    open_tags: list[tuple[str, bool, bool]] = []  # name, set aside, inside an article
+    open_tags: list[tuple[str, bool, bool, int]] = []  # name, set aside, inside an article, number of the hint
+    hints, articles = 0, 0
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = len(text.split())
-            _, aside, article = open_tags[-1] if open_tags else ("", False, False)
-            found.append((text, words, min(1.0, linked / words), aside, article, heading))
+            _, aside, article, hint = open_tags[-1] if open_tags else ("", False, False, 0)
+            found.append((text, words, min(1.0, linked / words), aside, article, heading, hint))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -98,27 +124,36 @@ def blocks(page: str | None) -> list[Block]:
             link = 0
             heading = int(not m[2] and name[0] == "h" and name[1:].isdigit())
             if name in SECTIONS and not m[2]:
-                _, aside, article = open_tags[-1] if open_tags else ("", False, False)
-                hinted = any(HINT.search(a or b or c) for a, b, c in NAMED.findall(m[4])) if m[4] else False
-                open_tags.append((name, aside or hinted or name in ASIDE, article or name in ("article", "main")))
+                _, aside, article, hint = open_tags[-1] if open_tags else ("", False, False, 0)
+                if name == "main" or name == "article" and not articles:
+                    hint = 0
+                articles += name in ("article", "main")
+                if not hint and m[4] and any(HINT.search(STATE.sub("", a or b or c)) for a, b, c in NAMED.findall(m[4])):
+                    hints += 1
+                    hint = hints
+                open_tags.append((name, aside or name in ASIDE, article or name in ("article", "main"), hint))
             elif name in SECTIONS:
                 place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
                 if place is not None:
                     del open_tags[place:]
     add(page[last:])
     close()
+    under = [0] * (hints + 1)
+    for block in found:
+        under[block[6]] += block[1]
     out = []
-    for i, (text, words, density, aside, article, head) in enumerate(found):
+    for i, (text, words, density, aside, article, head, hint) in enumerate(found):
         before = found[i - 1][1:3] if i else (0, 0.0)
         after = found[i + 1][1:3] if i + 1 < len(found) else (0, 0.0)
-        out.append((text, [words, density, *before, *after, aside, article, head]))
+        side = 1.0 if aside else 1 - under[hint] / sum(under) if hint else 0.0
+        out.append((text, [words, density, *before, *after, side, article, head]))
     return out
 
 
 Tree = tuple | bool
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Tree:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> Tree:
     """A decision tree: (figure, limit, tree up to the limit, tree above it) or a verdict."""
     if depth == 0 or labels.all() or not labels.any():
         return bool(labels.mean() >= 0.5)

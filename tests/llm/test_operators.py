@@ -136,6 +136,21 @@ def test_main_text(spark):
     assert html.unescape("&amp;") in got[0]
 
 
+def test_main_text_in_hinted_wrappers(spark):
+    # pages made up for the test
+    long = "The council met on Monday and spoke for two hours about the price of bread and the roads."
+    comments = f"<div class=comments><article class=comment><p>{long} I was there.</article></div>"
+    pages = [f"<div class='has-sidebar'><nav><a href=a>Home</a></nav><p>{long}</div>{comments}",
+             f"<article class='post comments-open'><h2><a href=a>Bread</a></h2><p>{long}</article>{comments}",
+             f"<div class=widget><article><p>{long}<ul><li><a href=a>Minutes</a></ul></article></div>{comments}",
+             f"<div id=header><div><a href=a>Home</a></div><p>{long}<p>{long}</div><div class=cookies>We use cookies.</div>",
+             f"<div><a href=a>Home</a></div><p>{long}<p><a href=b>All that was said about bread on that long evening</a><p>{long}"]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
+    got = [r.text.split("\n\n") for r in main_text.extract_main_text(df).orderBy("page_id").collect()]
+    assert got == [[long], ["Bread", long], [long, "Minutes"], [long, long],
+                   [long, "All that was said about bread on that long evening", long]]
+
+
 def test_fingerprints(spark):
     random.seed(6)
     texts = [" ".join(str(random.randint(0, 10**6)) for _ in range(random.choice([1, 4, 30, 900]))) for _ in range(60)]
