@@ -24,9 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    Rows that repeat an id and its text count once. A row without an id is known by its text;
+    its key is higher than any usual id, so that a copy with an id stays rather than it.
+    """
+    own = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    keyed = docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("bigint"), own))
+    groups = near_duplicates.near_duplicates(keyed, id_column="row_key")
+    kept = keyed.join(groups.where("not kept").select("row_key"), "row_key", "left_anti")
+    return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["row_key", "text_key"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
