@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingframe.llm import (bpe, fingerprints, licences, main_text, mixing, near_duplicates, personal_data,
-                             similar_vectors, toxicity, url_filter)
+                             ranked_search, repeated_passages, similar_vectors, toxicity, url_filter)
+from filingframe.llm.ranked_search import RANKED_DOCUMENTS_SQL
 from filingframe.llm.storage import read
 
 REJECTED = 0.7  # toxicity scores from here on count as toxic
@@ -100,3 +101,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     found = main_text.extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.remove_repeats(documents)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", (F.length("kept") + removed).cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
