@@ -40,6 +40,7 @@ GRAM = 32
 SHARD = 1 << 20
 RANGE = 1 << 21
 LANES = 128
+TOGETHER = 10_000  # texts with one least anchor that are sorted side by side; more are split
 SPANS = "array<struct<start bigint, end bigint>>"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,18 +158,15 @@ class Run(NamedTuple):
     anchors: np.ndarray  # of the string at each position; 0 if it can't repeat
 
 
-def _runs(number: int, text: bytes, repeated: np.ndarray) -> Iterator[Run]:
-    """The stretches of a text that its repeated anchors leave, in pieces that fit a shard."""
+def _stretches(text: bytes, repeated: np.ndarray) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    """Start, bytes and anchors of the parts of a text that its repeated anchors leave; each fits a shard."""
     for begin in range(0, len(text), SHARD):
         data = np.frombuffer(text[begin: begin + SHARD + LENGTH - 1], np.uint8)
         least, _ = anchors(data, np.array([0, len(data)]))
-        least[~np.isin(least, repeated)] = 0
-        least[SHARD:] = 0
-        at = np.flatnonzero(least)
+        at = np.flatnonzero(np.isin(least[:SHARD], repeated))
         if len(at):
-            cut = np.flatnonzero(np.diff(at) > LENGTH) + 1
-            for some in np.split(at, cut):
-                yield Run(number, begin + int(some[0]), data[some[0]: some[-1] + LENGTH], least[some[0]: some[-1] + LENGTH])
+            for some in np.split(at, np.flatnonzero(np.diff(at) > LENGTH) + 1):
+                yield begin + int(some[0]), data[some[0]: some[-1] + LENGTH].tobytes(), np.unique(least[some])
 
 
 def _spans(starts: np.ndarray) -> list[dict]:
@@ -312,33 +310,54 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     amount = chosen.agg(F.sum("size")).first()[0] or 0
     ranges = math.ceil(amount / RANGE) or 1
 
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()  # one copy of a text is enough
+        for batch in batches:
+            for part, content in codepoints.slices(batch, "text"):
+                out = []
+                for key, text, known in zip(part.column("key").to_pylist(), content, part.column("repeated").to_pylist()):
+                    if key not in seen:
+                        seen.add(key)
+                        everywhere = {a["anchor"]: a["everywhere"] for a in known}
+                        for start, data, own in _stretches(text.encode(), np.array([*everywhere], np.int64).view(np.uint64)):
+                            own = own.view(np.int64).tolist()
+                            groups = -(-everywhere[min(own)] // TOGETHER)
+                            out.append({"key": key, "start": start, "data": data, "least": min(own),
+                                        "among": int.from_bytes(key[:4]) % groups, "anchors": own,
+                                        "everywhere": [everywhere[a] for a in own]})
+                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+                    ("key", pa.binary()), ("start", pa.int64()), ("data", pa.binary()), ("least", pa.int64()), ("among", pa.int64()),
+                    ("anchors", pa.list_(pa.int64())), ("everywhere", pa.list_(pa.int64()))]))
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[bytes] = []
         runs: list[Run] = []
         uses: dict[int, int] = {}
-        size = 0
+        size, before = 0, None
         for batch in batches:
             for row in range(batch.num_rows):
-                known = batch.column("repeated")[row].as_py()
-                mine = np.array([a["anchor"] for a in known], np.int64).view(np.uint64)
-                uses |= zip(mine.tolist(), (a["everywhere"] for a in known))
-                keys.append(batch.column("key")[row].as_py())
-                for run in _runs(len(keys) - 1, batch.column("text")[row].as_py().encode(), mine):
-                    runs.append(run)
-                    size += len(run.data)
-                    if size >= SHARD:
-                        yield pa.RecordBatch.from_pylist(_search_shard(runs, keys, uses, ranges), schema=_FOUND_TYPE)
-                        runs, size, keys, uses = [], 0, keys, uses
-                if not runs:
-                    keys, uses = [], {}
+                key, start, data, known, everywhere = (batch.column(c)[row].as_py() for c in (
+                    "key", "start", "data", "anchors", "everywhere"))
+                if (key, start) == before:
+                    continue
+                before = key, start
+                own, raw = np.array(known, np.int64).view(np.uint64), np.frombuffer(data, np.uint8)
+                least, _ = anchors(raw, np.array([0, len(raw)]))
+                least[~np.isin(least, own)] = 0
+                uses |= zip(own.tolist(), everywhere)
+                keys.append(key)
+                runs.append(Run(len(keys) - 1, start, raw, least))
+                size += len(raw)
+                if size >= SHARD:
+                    yield pa.RecordBatch.from_pylist(_search_shard(runs, keys, uses, ranges), schema=_FOUND_TYPE)
+                    keys, runs, uses, size = [], [], {}, 0
         if runs:
             yield pa.RecordBatch.from_pylist(_search_shard(runs, keys, uses, ranges), schema=_FOUND_TYPE)
 
-    content = join_by_use(texts, chosen, "key", total).groupBy("key").agg(
-        F.first("text").alias("text"), F.first("repeated").alias("repeated"))
-    alike = content.withColumn("least", F.array_min("repeated.anchor")).repartitionByRange("least", "key").sortWithinPartitions(
-        "least", "key")
-    found = checkpoint(alike.select("key", "text", "repeated").mapInArrow(shards, FOUND))
+    some = join_by_use(texts, chosen.select("key", "repeated", "uses"), "key", total).mapInArrow(
+        stretches, "key binary, start bigint, data binary, least bigint, among bigint, anchors array<bigint>, everywhere array<bigint>")
+    alike = some.repartition("least", "among").sortWithinPartitions("least", "key", "start")
+    found = checkpoint(alike.drop("least", "among").mapInArrow(shards, FOUND))
     merged = _merged(found.where("part is not null").select("part", "shard", "prints", "places"))
     spans = (found.where("key is not null").select("key", "spans")
              .unionByName(_traced(merged, found.where("texts is not null").select("shard", "texts", "runs")))
@@ -353,8 +372,9 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
 
     Columns that already have these two names are replaced.
     """
-    keyed = df.withColumn("_content", F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.unhex(F.md5("_content")))
-    own = keyed.select(F.col("_key").alias("key"), F.col("_content").alias("text"))
+    content = F.coalesce(F.col(text), F.lit(""))
+    keyed = df.withColumn("_key", F.unhex(F.md5(content)))
+    own = keyed.select(F.col("_key").alias("key"), content.alias("text"))
     spans = checkpoint(repeated_spans(own)).withColumnsRenamed({"key": "_key", "spans": "_spans", "uses": "_uses"})
     total = spans.agg(F.sum("_uses")).first()[0] or 0
     joined = join_by_use(keyed, spans, "_key", total, "left", "_uses").drop("_key")
@@ -363,8 +383,8 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, content in codepoints.slices(batch, "_content"):
-                cut = [_cut(t.encode(), s) for t, s in zip(content, part.column("_spans").to_pylist())]
+            for part, content in codepoints.slices(batch, text):
+                cut = [_cut((t or "").encode(), s) for t, s in zip(content, part.column("_spans").to_pylist())]
                 own = [part.column(c.name) for c in columns]
                 yield pa.RecordBatch.from_arrays(
                     [*own, pa.array([s for s, _ in cut], _SPAN_TYPE), pa.array([k for _, k in cut], pa.binary())],
