@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts at another place, in the
 same text or another. Such strings are found in suffix arrays:
 
-1. Every string of that length has an anchor, the 32 bytes in it with the smallest hash. Equal
+1. Every string of that length has an anchor, the 128 bytes in it with the smallest hash. Equal
    strings have equal anchors, so only strings whose anchor occurs twice can repeat. This leaves
    most text out without a loss.
 2. The rest is sorted by anchor, so that similar texts stand together, and cut into shards. A
@@ -36,11 +36,11 @@ from filingframe.llm.joins import join_by_use
 from filingframe.llm.storage import checkpoint
 
 LENGTH = 400
-GRAM = 32
+GRAM = 128
 SHARD = 1 << 20
 RANGE = 1 << 21
 LANES = 128
-TOGETHER = 10_000  # texts with one least anchor that are sorted side by side; more are split
+TOGETHER = 1_000  # texts with one least anchor that are sorted side by side; more are split
 SPANS = "array<struct<start bigint, end bigint>>"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
