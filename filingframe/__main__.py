@@ -13,10 +13,11 @@ import argparse
 import inspect
 import sys
 
-from filingframe.plans import datasets, evaluate, explore, growth, ingest, models, panel, refresh, stored, text
+from filingframe.plans import (datasets, evaluate, explore, growth, ingest, models, panel, phrases, recover, refresh, review,
+                               stored, text)
 from filingframe.session import build_session
 
-MODULES = (ingest, panel, explore, text, datasets, evaluate, models, stored, growth, refresh)
+MODULES = (ingest, panel, explore, text, datasets, evaluate, models, stored, growth, refresh, recover, review, phrases)
 
 
 def find_job(name: str):

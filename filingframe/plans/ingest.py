@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,9 +100,12 @@ def parsed_documents(spark: SparkSession, data_dir: str, cat: Catalog | None = N
     Documents are parsed before de-duplication, so the shuffle carries the short extracted
     texts rather than the XML.
     """
-    cat = cat or _catalog(spark, data_dir)
-    parsed = extract.parse_documents(tables.filing_docs(spark, data_dir), cat)
-    return parsed.dropDuplicates(["url"])
+    return parsed(tables.filing_docs(spark, data_dir), cat or _catalog(spark, data_dir))
+
+
+def parsed(docs: DataFrame, cat: Catalog) -> DataFrame:
+    """One row per distinct URL of ``docs`` with its version and raw field texts."""
+    return extract.parse_documents(docs, cat).dropDuplicates(["url"])
 
 
 def schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,17 +183,19 @@ def verify_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax_periods(accepted_documents(spark, data_dir, _catalog(spark, data_dir)), full_form_records(spark, data_dir))
 
 
+def period_year(period: Column) -> Column:
+    """The year in which a fiscal period (YYYYMM of its end) began; null for other texts."""
+    year = F.substring(period, 1, 4).cast("int") - F.when(F.substring(period, 5, 2).cast("int") < 12, 1).otherwise(0)
+    return F.when(period.rlike(r"^[0-9]{6}$"), year).cast("int")
+
+
 def tax_periods(accepted: DataFrame, recs: DataFrame) -> DataFrame:
     """Tax year of each accepted document and the one its record's fiscal period gives."""
     docs = accepted.select(
         "url", extract.typed_value(F.col(extract.raw_column("tax_year")), "int").try_cast("int").alias("tax_year"))
     recs = recs.where(F.col("url").isNotNull())
-    period = F.col("tax_period")
-    six = period.rlike(r"^[0-9]{6}$")
-    year = F.substring(period, 1, 4).cast("int") - F.when(F.substring(period, 5, 2).cast("int") < 12, 1).otherwise(0)
-    period_year = F.when(six, year).cast("int")
     out = recs.join(docs, "url", "inner").select("index_year", "index_pos", "tax_period", "tax_year",
-                                                period_year.alias("period_year"))
+                                                period_year(F.col("tax_period")).alias("period_year"))
     ok = F.coalesce((F.col("tax_year") == F.col("period_year")) | (F.col("tax_year") == F.col("period_year") + 1),
                     F.lit(False))
     return out.withColumn("ok", ok)
@@ -297,13 +302,17 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed filing row of every distinct landed document that extraction accepts
     (readable, versioned, numbers well-formed), keyed by its URL."""
     cat = _catalog(spark, data_dir)
-    docs = accepted_documents(spark, data_dir, cat)
+    return typed_documents(parsed_documents(spark, data_dir, cat), cat)
+
+
+def typed_documents(docs: DataFrame, cat: Catalog) -> DataFrame:
+    """The typed filing row of each parsed document that extraction accepts."""
     cols = []
     for f in cat.scalar_fields:
         value = extract.typed_value(F.col(extract.raw_column(f.key)), f.data_type)
         cols.append((value.try_cast("int") if f.key == "tax_year" else value).alias(f.key))
     pays = extract.top_pays(F.col("raw_pay"))
-    return docs.select("url", "version_year", *cols, *[p.alias(c) for p, c in zip(pays, OFFICER_COLUMNS)])
+    return accepted(docs, cat).select("url", "version_year", *cols, *[p.alias(c) for p, c in zip(pays, OFFICER_COLUMNS)])
 
 
 def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,9 +324,9 @@ def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _typed_rows_for(spark: SparkSession, data_dir: str, recs: DataFrame, cat: Catalog) -> DataFrame:
     """Typed rows of the given records; only documents that a record needs are parsed."""
     recs = recs.select("index_year", "index_pos", "ein", "url")
-    attached = documents.attach(recs, tables.filing_docs(spark, data_dir))
-    parsed = extract.parse_documents(attached, cat, keep=("index_year", "index_pos", "ein", "found"))
-    return typed_filings(parsed.withColumn("readable", F.when(F.col("found"), F.col("readable"))), cat)
+    attached = documents.attach(recs, documents.needed(tables.filing_docs(spark, data_dir), recs))
+    pairs = extract.parse_documents(attached, cat, keep=("index_year", "index_pos", "ein", "found"))
+    return typed_filings(pairs.withColumn("readable", F.when(F.col("found"), F.col("readable"))), cat)
 
 
 def append_new_filings(spark: SparkSession, data_dir: str, table_path: str, status_path: str | None = None) -> int:

@@ -11,6 +11,11 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.select("url", "xml").dropDuplicates(["url"])
 
 
+def needed(docs: DataFrame, records: DataFrame) -> DataFrame:
+    """The documents that some record points to; the others' XML is not carried any further."""
+    return docs.join(records.select("url").where("url is not null").distinct(), "url", "left_semi")
+
+
 def join_by_url(records: DataFrame, docs: DataFrame) -> DataFrame:
     """Each index record with the columns of its document, null where there is none.
 

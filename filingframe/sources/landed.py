@@ -29,6 +29,7 @@ def index_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_files(spark: SparkSession, folder: str) -> DataFrame:
     """(url, xml) of every landed document."""
-    root = folder.rstrip("/").rpartition("/")[2]
-    below = F.element_at(F.split("path", f"/{root}/", 2), -1)
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri().getRawPath().rstrip("/") + "/"
+    below = F.substring("path", F.instr("path", root) + len(root), F.length("path"))
     return _whole_files(spark, folder, "*.xml").select(F.concat(F.lit(SCHEME), below).alias("url"), F.col("value").alias("xml"))
