@@ -15,6 +15,7 @@ from filingframe.operators.sampling import DEFAULT_SEED, random_per_entity
 from filingframe.catalog import FIELD_ORDER, OFFICER_COLUMNS
 from filingframe.plans.panel import CONSENSUS_FOUNDED_YEAR_SQL, NUMERIC_COLUMNS, catalog, panel, with_consensus_year
 from filingframe.plans.sql import clean_panel_cte
+from filingframe.session import run_folder, stage
 
 FLAG_COLUMNS = ("is_new_program", "is_change_program", "is_political", "is_lobbying", "is_endowment",
                 "is_independent_audit", "is_school", "is_foreign", "is_gaming", "is_hospital",
@@ -139,6 +140,7 @@ def oversample_positives(spark: SparkSession, data_dir: str, flag: str = "is_sch
     """Training rows balanced by random copies of positive rows."""
     rows = assign_split(longest_mission_per_org(spark, data_dir), seed=seed)
     train = rows.where(F.col("split") == "train").select("ein", "mission", F.col(flag).alias("label"))
+    train = stage(train, f"{run_folder(spark, 'oversample_positives')}/train")  # read for the counts, the rows and the ranks
     return oversample(train, "label", "ein", seed).select("ein", "mission", "label", F.col("copy").cast("int"))
 
 

@@ -11,10 +11,10 @@ from filingframe.catalog import OFFICER_COLUMNS, Catalog
 from filingframe.functions.numeric import clipped_ratio, signed_log
 from filingframe.operators.sampling import DEFAULT_SEED
 from filingframe.plans import datasets, evaluate
-from filingframe.plans.models import run_folder, stage
 from filingframe.plans.panel import (BASELINE_PAIRS, NUMERIC_COLUMNS, RATIO_COLUMNS, baseline_ratio_columns, catalog,
                                      clipped_sql, panel, with_consensus_year)
 from filingframe.plans.sql import clean_panel_cte
+from filingframe.session import run_folder, stage
 
 # What is forecast, and the column that holds it.
 MEASURES = {"net_assets": "net_assets", "total_revenue": "total_revenue", "n_employees": "n_employees",

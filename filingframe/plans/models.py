@@ -9,7 +9,6 @@ iterative training would otherwise recompute.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,7 +26,7 @@ from filingframe.operators.sampling import DEFAULT_SEED
 from filingframe.operators.vocabulary import build_vocabulary
 from filingframe.plans import datasets, evaluate
 from filingframe.plans.panel import catalog, panel
-from filingframe.session import shared_dir
+from filingframe.session import run_folder, stage
 
 CLASSIFIER_VOCAB = 3000
 CLASSIFIER_TOKENS = 100
@@ -39,17 +38,6 @@ MAX_ITER = 50
 TOLERANCE = 1e-4
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, below the shared checkpoint directory."""
-    return f"{shared_dir(spark)}/filingframe/{job}/{uuid.uuid4().hex}"
-
-
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write rows to shared storage and read them back: a lineage cut that survives executor loss."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ---------------------------------------------------------------- regression
 
 
@@ -87,7 +75,7 @@ def headcount_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 def headcount_linear_regression(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """OLS of log headcount on the 73 numeric features; predictions for train and test rows."""
-    rows = headcount_rows(spark, data_dir, seed)
+    rows = stage(headcount_rows(spark, data_dir, seed), f"{run_folder(spark, 'headcount_linear_regression')}/rows")
     _, out = linear_predictions(rows, feature_columns(spark, data_dir))
     return out
 
@@ -127,10 +115,9 @@ def _numeric_stages(features: list[str], reg: float) -> list:
                              regParam=reg, elasticNetParam=0.0, solver="normal")]
 
 
-def _text_stages(counts: CountVectorizerModel, label: str, reg: float, prediction: str) -> list:
-    return [counts,
-            LinearRegression(featuresCol="text", labelCol=label, predictionCol=prediction,
-                             regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=MAX_ITER, tol=TOLERANCE)]
+def _text_regression(label: str, reg: float) -> LinearRegression:
+    return LinearRegression(featuresCol="text", labelCol=label, predictionCol="__text",
+                            regParam=reg, elasticNetParam=0.0, solver="l-bfgs", maxIter=MAX_ITER, tol=TOLERANCE)
 
 
 def _best_by_validation(fits, validation: DataFrame, predicted) -> PipelineModel:
@@ -168,40 +155,44 @@ class Regressor:
             self.text.write().save(f"{path}/text")
 
 
-def fit_variant(train: DataFrame, validation: DataFrame, variant: str, features: list[str],
+def fit_variant(train: DataFrame, validation: DataFrame, variant: str, features: list[str], counts: CountVectorizerModel,
                 numeric: PipelineModel | None = None) -> Regressor:
     """Fit one ablation variant, choosing ridge penalties by validation error. 'both' reuses a
-    numeric model when one is given."""
+    numeric model when one is given. The rows have their word counts in ``text`` already."""
     if variant in ("numeric", "both") and numeric is None:
         numeric = _best_by_validation(
             [lambda r=r: Pipeline(stages=_numeric_stages(features, r)).fit(train) for r in (0.0, 0.01, 0.1)],
             validation, F.col("predicted"))
     if variant == "numeric":
         return Regressor(numeric, None)
-    counts = _word_counts(train, REGRESSION_VOCAB, "text")
     if variant == "text":
-        text = _best_by_validation(
-            [lambda r=r: Pipeline(stages=_text_stages(counts, "n_employees", r, "__text")).fit(train) for r in TEXT_REG],
-            validation, F.col("__text"))
-        return Regressor(None, text)
+        text = _best_by_validation([lambda r=r: _text_regression("n_employees", r).fit(train) for r in TEXT_REG],
+                                   validation, F.col("__text"))
+        return Regressor(None, PipelineModel([counts, text]))
     resid_train = numeric.transform(train).withColumn("__resid", F.col("n_employees") - F.col("predicted")).drop("predicted")
     val_base = numeric.transform(validation).withColumnRenamed("predicted", "__numeric")
-    text = _best_by_validation(
-        [lambda r=r: Pipeline(stages=_text_stages(counts, "__resid", r, "__text")).fit(resid_train) for r in TEXT_REG],
-        val_base, F.col("__numeric") + F.col("__text"))
-    return Regressor(numeric, text)
+    text = _best_by_validation([lambda r=r: _text_regression("__resid", r).fit(resid_train) for r in TEXT_REG],
+                               val_base, F.col("__numeric") + F.col("__text"))
+    return Regressor(numeric, PipelineModel([counts, text]))
 
 
 def ablation(split_rows: DataFrame, features: list[str]) -> dict[str, tuple[Regressor, DataFrame]]:
-    """Numeric-only, text-only and combined regressors on one split: variant -> (model, test predictions)."""
+    """Numeric-only, text-only and combined regressors on one split: variant -> (model, test predictions).
+
+    The vocabulary is built once, and the words of the training and validation rows are counted once for all fits.
+    """
     rows = _tokens(split_rows, REGRESSION_TOKENS)
-    train, val, test = (rows.where(F.col("split") == s) for s in ("train", "validation", "test"))
+    test = rows.where(F.col("split") == "test")
+    counts = _word_counts(rows.where(F.col("split") == "train"), REGRESSION_VOCAB, "text")
+    counted = counts.transform(rows.where(F.col("split") != "test")).drop("mission", "tokens").persist()
+    train, val = (counted.where(F.col("split") == s) for s in ("train", "validation"))
     out = {}
     for variant in ("numeric", "text", "both"):
         base = out["numeric"][0].numeric if variant == "both" else None
-        model = fit_variant(train, val, variant, features, base)
+        model = fit_variant(train, val, variant, features, counts, base)
         pred = model.predict(test).select("ein", F.col("n_employees").alias("actual"), "predicted")
         out[variant] = (model, pred)
+    counted.unpersist()
     return out
 
 

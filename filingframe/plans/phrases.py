@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from filingframe.functions.text import tokenize
 from filingframe.plans.datasets import LONGEST_MISSION_PER_ORG_SQL, longest_mission_per_org
-from filingframe.plans.models import run_folder, stage
 from filingframe.plans.text import TOKENS_SQL
+from filingframe.session import run_folder, stage
 
 STOP_WORDS = ("a", "an", "and", "are", "as", "at", "by", "for", "from", "in", "is", "of", "on", "or", "our", "that", "the",
               "to", "we", "with")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from filingframe.catalog import Catalog
 from filingframe.plans import ingest
-from filingframe.plans.models import run_folder, stage
 from filingframe.plans.panel import catalog
+from filingframe.session import run_folder, stage
 from filingframe.sources import documents, tables
 
 EIN_DIGITS = 9

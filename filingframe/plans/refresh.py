@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from filingframe.catalog import Catalog
 from filingframe.operators import clean, extract
 from filingframe.plans import ingest
-from filingframe.plans.models import run_folder, stage
 from filingframe.plans.panel import catalog
 from filingframe.plans.stored import grouped
+from filingframe.session import run_folder, stage
 from filingframe.sources import documents, index, landed, sinks, tables
+from filingframe.streaming import pairing
 
 POSITION = ["index_year", "index_pos"]
 
@@ -70,3 +71,16 @@ def load_landed_files(spark: SparkSession, index_folder: str, document_folder: s
     parsed = extract.parse_documents(needed, cat).dropDuplicates(["url"])
     rows = ingest.typed_filings(documents.join_by_url(open_records, parsed), cat)
     return stage(rows.unionByName(settled) if previous else rows, target)
+
+
+def stream_filings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The filing table of all landed records, built by pairing records and documents as streams.
+
+    ``folder`` keeps the table and the streams' progress; a later run with the same folder reads only what is new.
+    """
+    folder, cat = folder or run_folder(spark, "stream_filings"), catalog(spark, data_dir)
+    pieces, docs = (f"{tables.table_path(data_dir, name)}*" for name in (tables.INDEX_CHUNKS, tables.FILING_DOCS))
+    table = f"{folder}/filings"
+    pairing.start_pairing(spark, pieces, docs, cat, table, f"{folder}/progress").awaitTermination()
+    rows = pairing.settle(spark, pieces, docs, cat, table)
+    return rows.select(*POSITION, *grouped(cat), "status")

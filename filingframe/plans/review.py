@@ -17,9 +17,9 @@ from filingframe.functions.text import tokenize
 from filingframe.operators.ranking import rank_by_uniform
 from filingframe.operators.sampling import DEFAULT_SEED
 from filingframe.plans import datasets
-from filingframe.plans.models import run_folder, stage
 from filingframe.plans.panel import CATEGORY_FLAGS, CATEGORY_SQL, category_expr, panel
 from filingframe.plans.sql import clean_panel_cte
+from filingframe.session import run_folder, stage
 
 GROUP = ["tax_year", "category"]
 SKETCH_SIZE = 4_000  # ranks are then off by about a thousandth

@@ -22,8 +22,8 @@ RECORD_SCHEMA = T.StructType([T.StructField(src, T.StringType()) for src, _ in R
 ENVELOPE_PREFIX = "Filings"
 
 
-def scan_index(chunks: DataFrame) -> DataFrame:
-    """One row per index record: (index_year, index_pos) and the record's fields as given.
+def scan_index(chunks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per index record: (index_year, index_pos), the record's fields as given, and the ``keep`` columns.
 
     A piece that cannot be parsed fails the job with its file name.
     """
@@ -34,11 +34,11 @@ def scan_index(chunks: DataFrame) -> DataFrame:
     records = F.when(body.rlike(r"^\s*\["), as_list).otherwise(F.get(envelope, 0)["value"])
     broken = F.raise_error(F.concat(F.lit("unreadable index piece "), F.col("file_name")))
     records = F.coalesce(records, broken)
-    exploded = chunks.select("index_year", "first_pos", F.posexplode(records).alias("pos", "r"))
+    exploded = chunks.select("index_year", "first_pos", *keep, F.posexplode(records).alias("pos", "r"))
     return exploded.select(
         F.col("index_year").cast("int").alias("index_year"),
         (F.col("first_pos") + F.col("pos")).cast("bigint").alias("index_pos"),
-        *[F.col("r")[src].alias(dst) for src, dst in RECORD_FIELDS])
+        *[F.col("r")[src].alias(dst) for src, dst in RECORD_FIELDS], *keep)
 
 
 def full_forms(records: DataFrame, form: str = FULL_FORM) -> DataFrame:

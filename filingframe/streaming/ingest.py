@@ -9,6 +9,8 @@ any point. ``availableNow`` processes what has landed and stops, which suits sch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +26,13 @@ DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
-def append_new_documents(batch: DataFrame, output_path: str) -> None:
-    """Append the documents of one batch whose URL is not stored yet."""
-    fresh = batch.dropDuplicates(["url"])
+def append_new(batch: DataFrame, output_path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Append the rows of one batch whose keys are not stored yet, each once."""
+    fresh = batch.dropDuplicates([*keys])
     if tables.exists(batch.sparkSession, output_path):
-        stored = batch.sparkSession.read.parquet(output_path).select("url")
-        fresh = fresh.join(stored, "url", "left_anti")
-    fresh.write.mode("append").parquet(output_path)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(output_path).select(*keys)  # it may hold no file yet
+        fresh = fresh.join(stored, [*keys], "left_anti")
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(output_path)
 
 
 def start_document_ingest(spark: SparkSession, landing_dir: str, catalog: Catalog, output_path: str,
@@ -40,7 +42,7 @@ def start_document_ingest(spark: SparkSession, landing_dir: str, catalog: Catalo
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
     parsed = extract.parse_documents(stream, catalog)
     return (parsed.writeStream
-            .foreachBatch(lambda batch, _id: append_new_documents(batch, output_path))
+            .foreachBatch(lambda batch, _id: append_new(batch, output_path, ["url"]))
             .option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True)
             .start())
