@@ -11,7 +11,7 @@ from filingframe.plans import ingest
 from filingframe.plans.panel import catalog
 from filingframe.plans.stored import grouped
 from filingframe.session import run_folder, stage
-from filingframe.sources import documents, index, landed, sinks, tables
+from filingframe.sources import documents, index, landed, panel_store, sinks, tables
 from filingframe.streaming import pairing
 
 POSITION = ["index_year", "index_pos"]
@@ -84,3 +84,16 @@ def stream_filings(spark: SparkSession, data_dir: str, folder: str | None = None
     pairing.start_pairing(spark, pieces, docs, cat, table, f"{folder}/progress").awaitTermination()
     rows = pairing.settle(spark, pieces, docs, cat, table)
     return rows.select(*POSITION, *grouped(cat), "status")
+
+
+def maintain_panel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The clean panel over stored and newly landed filings, of which only the changed buckets are computed.
+
+    ``store`` keeps the panel between runs. The first run fills it from the filing table.
+    """
+    store = store or f"{run_folder(spark, 'maintain_panel')}/store"
+    if not tables.exists(spark, f"{store}/versions"):
+        panel_store.update(tables.filings(spark, data_dir), store)
+    panel_store.update(ingest.ingest_new_filings(spark, data_dir).drop("status"), store)
+    panel = panel_store.read_panel(spark, store)
+    return panel.orderBy("tax_year", "ein").select(*grouped(catalog(spark, data_dir)))
