@@ -101,13 +101,16 @@ def with_next(df: DataFrame, columns: list[str], key: str = "doc_id") -> DataFra
 def edited_fingerprints(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Fingerprints of each text and of its edited version, and their likeness.
 
-    The edited text has its second half replaced by the beginning of the next text. Rows need a
-    key; those without one have no place in the order and are left out.
+    The edited text has its second half replaced by the beginning of the next text. Rows without a
+    key have no next text: they get their own fingerprint, and null for the rest. Rows with equal keys
+    follow each other in any order. An empty table gives no rows.
     """
     base = df.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("bins", bins("text"))
     both = with_next(base, ["text", "bins"], key)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    return (both.select(key, "text", "bins", "next_bins", edited.alias("edited")).withColumn("edited_bins", bins("edited"))
-            .select(key, "text", "edited", digits("bins").alias("fingerprint"), digits("edited_bins").alias("edited_fingerprint"),
-                    likeness("bins", "edited_bins").alias("near_edited"), likeness("bins", "next_bins").alias("near_next")))
+    found = (both.select(key, "text", "bins", "next_bins", edited.alias("edited")).withColumn("edited_bins", bins("edited"))
+             .select(key, "text", "edited", digits("bins").alias("fingerprint"), digits("edited_bins").alias("edited_fingerprint"),
+                     likeness("bins", "edited_bins").alias("near_edited"), likeness("bins", "next_bins").alias("near_next")))
+    alone = base.where(F.col(key).isNull()).select(key, "text", digits("bins").alias("fingerprint"))
+    return found.unionByName(alone, allowMissingColumns=True)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|select|svg|title|iframe)\b[^>]*>.*?"
-                   r"(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?][^>]*>", re.S | re.I)
+                   r"(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)>?|<[!?][^>]*>", re.S | re.I)
 BLOCKS = set("""address article aside blockquote body button caption center dd details div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section
 summary table tbody td tfoot th thead tr ul video""".split())
