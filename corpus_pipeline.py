@@ -26,14 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles.
 
-    Rows that repeat an id and its text count once. A row without an id is known by its text;
-    its key is higher than any usual id, so that a copy with an id stays rather than it.
+    A row is known by its id and its text, so rows that repeat both count once, and two texts that
+    share an id are judged each for itself. A row without an id, or with one that is negative or
+    above 2**40, is known by its text; its key is higher than any other, so that a copy with an id stays rather than it.
     """
-    own = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    keyed = docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("bigint"), own))
-    groups = near_duplicates.near_duplicates(keyed, id_column="row_key")
-    kept = keyed.join(groups.where("not kept").select("row_key"), "row_key", "left_anti")
-    return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["row_key", "text_key"]).select(docs.columns)
+    text, doc_id = F.xxhash64("text"), F.col("doc_id").cast("bigint")
+    both = F.shiftleft(doc_id, 22).bitwiseOR(text.bitwiseAND((1 << 22) - 1))
+    alone = text.bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "text", F.when(doc_id.between(0, (1 << 40) - 1), both).otherwise(alone).alias("key"))
+    groups = near_duplicates.near_duplicates(keyed, id_column="key")
+    kept = keyed.join(groups.where("not kept").select("key"), "key", "left_anti")
+    return kept.withColumn("text", F.xxhash64("text")).dropDuplicates(["key", "text"]).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

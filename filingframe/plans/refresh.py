@@ -91,9 +91,11 @@ def maintain_panel(spark: SparkSession, data_dir: str, store: str | None = None)
 
     ``store`` keeps the panel between runs. The first run fills it from the filing table.
     """
-    store = store or f"{run_folder(spark, 'maintain_panel')}/store"
+    folder = run_folder(spark, "maintain_panel")
+    store = store or f"{folder}/store"
     if not tables.exists(spark, f"{store}/versions"):
         panel_store.update(tables.filings(spark, data_dir), store)
-    panel_store.update(ingest.ingest_new_filings(spark, data_dir).drop("status"), store)
+    landed_rows = stage(ingest.ingest_new_filings(spark, data_dir).drop("status"), f"{folder}/landed")
+    panel_store.update(landed_rows, store)
     panel = panel_store.read_panel(spark, store)
     return panel.orderBy("tax_year", "ein").select(*grouped(catalog(spark, data_dir)))
