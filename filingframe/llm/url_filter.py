@@ -1,6 +1,6 @@
 """Judging URLs by rules and, where no rule fits, by boosted trees over lexical features.
 
-The trees are trained from the labelled URLs below, all made up. Everything runs as column
+The trees are trained from labelled URLs that are made up by rule. Everything runs as column
 expressions and a fitted model inside the JVM. A URL that is null or has no '://' has an empty
 host and path and is allowed. Rows are judged one by one, so repeated rows, ties and other
 columns change nothing; a column named like a result column is replaced.
@@ -8,6 +8,7 @@ columns change nothing; a column named like a result column is replaced.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,16 +21,14 @@ from pyspark.sql import functions as F
 Rule = tuple[str, str, str]  # action, host, path
 ALLOW, BLOCK = "allow", "block"
 
-# Hosts and paths, made up for training; each host is combined with every path.
-GOOD_HOSTS = ("www.morgenblatt.example.org", "library.example.edu", "m.stadtrat.example.de", "blog.anna.example.com",
-              "wiki.gardens.example.org", "recipes.example.com", "news.valley.example.net", "example.org",
-              "museum.example.fr", "docs.toolkit.example.com", "m.valley.example.net", "school.example.es")
-BAD_HOSTS = ("cheap-watches.example.com", "www.win-big-now.example.net", "m.free-spins4u.example.org",
-             "best-loans.example.net", "click-ads.example.com", "blog.hot-singles.example.net",
-             "replica-bags.example.fr", "seo-links-777.example.de", "www.poker-bonus.example.org",
-             "fast-pills.example.es", "m.track-pixel.example.com", "x9k2q7w4zt.example.net")
-PATHS = ("", "/", "/en/1204", "/fr/88123.html", "/de/57?page=3&ref=y", "/es/31007/", "/en/407#top",
-         "/2020/05/notes-on-spring?utm_source=mail")
+# Words of which the training URLs are made up. Both kinds of hosts take words of both lists, so no single
+# sign such as a hyphen tells them apart; what differs is how often each sign occurs.
+WORDS = ("city", "river", "museum", "library", "garden", "school", "news", "valley", "bridge", "theatre", "archive", "recipes",
+         "research", "forum", "stadt", "musik", "jardin", "maison", "casa", "libro", "shop", "health", "sport", "travel")
+LURES = ("casino", "bonus", "pills", "loans", "singles", "replica", "jackpot", "free", "cheap", "win", "click", "track", "promo", "deals")
+GOOD_ENDINGS = ("org", "org", "edu", "de", "fr", "es", "com", "com", "net", "example.org", "example.com", "example.de", "example.net")
+BAD_ENDINGS = ("xyz", "top", "click", "win", "info", "com", "net", "org", "example.com", "example.net", "example.org", "example.es")
+LABELLED_URLS = 1_200
 FEATURES = ("length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "labels", "hyphens",
             "host_digits", "suffix_share")
 
@@ -72,10 +71,40 @@ def _features(df: DataFrame, url: str, suffixes: dict[str, float]) -> DataFrame:
         "host_digits": _count(host, "[0-9]"), "suffix_share": share})
 
 
-def _suffixes() -> dict[str, float]:
-    ends = {h.rpartition(".")[2] for h in GOOD_HOSTS + BAD_HOSTS}
-    count = {e: [sum(h.endswith(f".{e}") for h in hosts) for hosts in (GOOD_HOSTS, BAD_HOSTS)] for e in sorted(ends)}
-    return {e: (bad + 1) / (good + bad + 2) for e, (good, bad) in count.items()}
+def labelled_urls(count: int = LABELLED_URLS, seed: int = 1) -> list[tuple[str, float]]:
+    """Made-up URLs, every other one to be blocked (1)."""
+    draw = random.Random(seed)
+    chance = lambda p: draw.random() < p
+    token = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=n))
+
+    def good() -> str:
+        host = draw.choice(("", "-")).join(draw.sample(WORDS + LURES[:4], draw.randint(1, 3)))
+        host = f"{draw.choice(('www.', 'blog.', 'm.', '', ''))}{host}{draw.randint(1, 24) if chance(0.05) else ''}.{draw.choice(GOOD_ENDINGS)}"
+        path = "".join(f"/{draw.choice(WORDS)}" if chance(0.6) else f"/{draw.randint(1, 99999)}" for _ in range(draw.randint(0, 4)))
+        query = "&".join(f"{draw.choice(('page', 'ref', 'q', 'lang'))}={draw.choice(WORDS[:9])}" for _ in range(draw.choice((0, 0, 0, 1, 2))))
+        return f"https://{host}{path or '/'}{draw.choice(('', '.html', '/')) if path else ''}{'?' + query if query else ''}"
+
+    def bad() -> str:
+        name = token(draw.randint(9, 18)) if chance(0.25) else draw.choice(("", "-")).join(draw.sample(LURES + WORDS[:8], draw.randint(1, 3)))
+        number = draw.choice(("4u", "777", "24", "365", str(draw.randint(2, 9999)))) if chance(0.75) else ""
+        host = f"{draw.choice(('www.', 'm.', 'go.', '', ''))}{name}{draw.choice(('', '-')) if number else ''}{number}.{draw.choice(BAD_ENDINGS)}"
+        path = "".join(f"/{token(draw.randint(4, 20))}" if chance(0.5) else f"/{draw.choice(WORDS)}" for _ in range(draw.randint(0, 3)))
+        query = "&".join(f"{draw.choice(('aff', 'cid', 'clk', 'sub', 'utm'))}={token(draw.randint(2, 16))}" for _ in range(draw.choice((0, 0, 1, 2, 4, 6))))
+        return f"http{draw.choice(('', 's'))}://{host}{path or '/'}{'?' + query if query else ''}"
+
+    return [(bad(), 1.0) if i % 2 else (good(), 0.0) for i in range(count)]
+
+
+def _suffixes(labelled: Sequence[tuple[str, float]]) -> dict[str, float]:
+    """The blocked share of each host ending, drawn towards a half where it is rare."""
+    count: dict[str, list[int]] = {}
+    for url, blocked in labelled:
+        ending = url.split("/")[2].rpartition(".")[2]
+        count.setdefault(ending, [0, 0])[int(blocked)] += 1
+    return {e: (bad + 5) / (good + bad + 10) for e, (good, bad) in sorted(count.items())}
+
+
+SUFFIX_SHARES = _suffixes(labelled_urls())
 
 
 def _assembler() -> VectorAssembler:
@@ -84,12 +113,10 @@ def _assembler() -> VectorAssembler:
 
 def train(spark: SparkSession) -> GBTClassificationModel:
     """Boosted trees fitted to the labelled URLs."""
-    rows = [(f"https://{host}{path}", float(hosts is BAD_HOSTS))
-            for hosts in (GOOD_HOSTS, BAD_HOSTS) for host in hosts for path in PATHS]
-    labelled = spark.createDataFrame(rows, "url string, label double").coalesce(1)
+    labelled = spark.createDataFrame(labelled_urls(), "url string, label double").coalesce(1)
     host, path = split_url("url")
-    ready = _assembler().transform(_features(labelled.withColumns({"host": host, "path": path}), "url", _suffixes()))
-    return GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(ready.select("features", "label"))
+    ready = _assembler().transform(_features(labelled.withColumns({"host": host, "path": path}), "url", SUFFIX_SHARES))
+    return GBTClassifier(maxIter=20, maxDepth=4, seed=1).fit(ready.select("features", "label"))
 
 
 def judge_urls(df: DataFrame, model: GBTClassificationModel, rules: Sequence[Rule] = (), url: str = "url") -> DataFrame:
@@ -98,7 +125,7 @@ def judge_urls(df: DataFrame, model: GBTClassificationModel, rules: Sequence[Rul
     kept = [c for c in df.columns if c not in ("host", "path", "rule", "risk", "verdict", *FEATURES) or c == url]
     parts = df.select(*kept).withColumns({"host": host, "path": path})
     rule, action = rule_for(rules)
-    scored = model.transform(_assembler().transform(_features(parts, url, _suffixes())))
+    scored = model.transform(_assembler().transform(_features(parts, url, SUFFIX_SHARES)))
     risk = F.when(F.col("host") == "", 0.0).otherwise(vector_to_array("probability")[1])
     guess = F.when(F.col("risk") >= 0.5, BLOCK).otherwise(ALLOW)
     return (scored.withColumn("risk", risk)
