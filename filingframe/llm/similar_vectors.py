@@ -27,7 +27,9 @@ from filingframe.llm.storage import checkpoint
 
 SAMPLE = 5_000  # vectors that the rotations are learned from
 BLOCK = 1_000
-MISSED = 1e-4  # share of pairs at the threshold that no table may bring together
+MISSED = 1e-4  # share of pairs at the threshold that no table may bring together, for vectors all around
+APART = 0.01  # the same for vectors that share a direction
+ROTATIONS = 200
 
 
 def learn_rotation(sample: np.ndarray, seed: int, steps: int = 30) -> np.ndarray:
@@ -56,6 +58,25 @@ def _table_keys(vectors: np.ndarray, mean: np.ndarray, rotations: list[np.ndarra
     return np.stack(out, 1)
 
 
+def _enough_rotations(sample: np.ndarray, mean: np.ndarray, threshold: float, width: int, tables: int) -> list[np.ndarray]:
+    """Rotations for at least ``tables`` tables, and more where the vectors share a direction.
+
+    There, centring widens angles, and codes agree less often than for vectors all around. So each vector
+    of the sample gets a made-up partner at the threshold, and rotations are added until nearly all have met.
+    """
+    noise = np.random.default_rng(0).normal(size=sample.shape)
+    noise -= (noise * sample).sum(1, keepdims=True) * sample
+    noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
+    partners = threshold * sample + math.sqrt(1 - threshold**2) * noise
+    apart, rotations = np.ones(len(sample), bool), []
+    while tables > 0 or apart.mean() > APART and len(rotations) < ROTATIONS:
+        rotations.append(learn_rotation(sample - mean, len(rotations)))
+        own, other = (_table_keys(v, mean, rotations[-1:], width) for v in (sample, partners))
+        apart &= (own != other).all(1)
+        tables -= own.shape[1]
+    return rotations
+
+
 def _units(column: pa.Array) -> list[np.ndarray | None]:
     """Vectors of length 1, or null where there is none."""
     out: list[np.ndarray | None] = []
@@ -92,7 +113,7 @@ def similar_vectors(df: DataFrame, threshold: float = 0.98, id_column: str = "ve
     agree = (1 - math.acos(threshold) / math.pi) ** width
     tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
     mean = sample.mean(0)
-    rotations = [learn_rotation(sample - mean, i) for i in range(math.ceil(tables / max(1, size // width)))]
+    rotations = _enough_rotations(sample, mean, threshold, width, tables)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
