@@ -1,6 +1,6 @@
 """Cleaning the stored filing table into a panel of one row per organization and tax year.
 
-The steps follow the load routine of the original tool: null missions become '', placeholder
+Null missions become '', placeholder
 rows of documents that were not found (EIN '0') are dropped, unnamed organizations are
 counted but kept, and repeated filings of one organization and year collapse to the last
 non-null value of each column in load order, ``(index_year, index_pos)``.
