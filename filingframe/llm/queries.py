@@ -81,7 +81,7 @@ def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
                         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
                         labels("base").alias("base_labels"), labels("base", "licences").alias("labels"),
-                        F.when((F.size("base") > 0) | (F.size("licences") > 0), 1.0).otherwise(0.0).alias("score"))
+                        F.coalesce(F.array_max(F.concat("base.likeness", "licences.likeness")), F.lit(0.0)).alias("score"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
