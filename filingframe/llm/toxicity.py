@@ -65,9 +65,13 @@ def _labelled(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
 
 
 def _stems(text: str | None) -> dict[str, bool]:
-    """Every stem of the text's words, and whether it is also a whole word of the text."""
-    words = {w for w in NOT_LETTERS.split((text or "").lower()) if len(w) >= STEM_LETTERS}
-    return {w[:n]: w[:n] in words for w in words for n in range(STEM_LETTERS, min(len(w), LONGEST_STEM) + 1)}
+    """Every stem of the text's words, and whether it is also a whole word of the text.
+
+    Words too short for a stem count as a whole, unless they are among those that context is judged by.
+    """
+    words = set(NOT_LETTERS.split((text or "").lower())) - {""}
+    stems = {w[:n]: w[:n] in words for w in words for n in range(STEM_LETTERS, min(len(w), LONGEST_STEM) + 1)}
+    return stems | {w: True for w in words if 1 < len(w) < STEM_LETTERS and not (READER.fullmatch(w) or REPORTING.fullmatch(w))}
 
 
 def _uses(texts: DataFrame) -> DataFrame:
@@ -123,12 +127,12 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_
 
 
 def _choose(stems: dict[str, tuple[int, int, int]]) -> list[Term]:
-    """The shortest pure stems, lengthened while nearly all their uses share the next letter."""
+    """Short pure words, and the shortest pure stems, lengthened while nearly all their uses share the next letter."""
     terms = {}
     for stem in sorted(stems, key=len):
-        if stem[:-1] in stems:
+        if len(stem) > STEM_LETTERS and stem[:-1] in stems:
             continue
-        while True:
+        while len(stem) >= STEM_LETTERS:
             longer = [s for s in stems if len(s) == len(stem) + 1 and s.startswith(stem)]
             best = max(longer, key=lambda s: stems[s][0], default=None)
             if not best or stems[best][0] < 0.9 * stems[stem][0]:
