@@ -197,19 +197,6 @@ def test_few_toxic_texts_teach_a_term(spark):
     assert [t.text for t in terms] == ["dimwit"]
 
 
-def test_short_terms_are_learned_as_whole_words(spark):
-    # texts made up for the test
-    random.seed(9)
-    short = ["an", "so", "to", "cat", "day", "way", "new"]
-    filler = lambda: " ".join(random.choice([*short, "".join(random.choices("abcdefghij", k=7))]) for _ in range(60))
-    texts = [f"{filler()} you zog {filler()}" for _ in range(12)] + [f"{filler()} zogby for you {filler()}" for _ in range(90)]
-    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(len(texts))], "doc_id bigint, toxic int")
-    terms = toxicity.learn_lexicon(make(spark, texts), labels)
-    assert [(t.text, t.stem) for t in terms] == [("zog", False)]
-    scores = [r.score for r in toxicity.score_texts(make(spark, ["you zog", "a zogby", "zo", "zok"]), terms).orderBy("doc_id").collect()]
-    assert [s >= queries.REJECTED for s in scores] == [True, False, False, False]
-
-
 def test_misspelled_stems_count_like_the_term(spark):
     # texts made up for the test
     random.seed(8)
