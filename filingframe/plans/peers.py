@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,8 +17,8 @@ from filingframe.session import run_folder, stage
 NEIGHBOURS = 10
 BLOCK = 1_000  # missions that are compared with each other at once
 TELLING_WORDS = 8
-MOST_SHARED = 3  # words in a key
-MATCHES = "ein string, neighbour string, similarity double"
+BLOCKS_IN_TASK = 10
+MATCHES = "ein string, neighbours array<string>, similarities array<double>"
 
 
 def weigh_words(texts: DataFrame) -> DataFrame:
@@ -38,36 +38,29 @@ def weigh_words(texts: DataFrame) -> DataFrame:
     return vectors.select("ein", unit.alias("words"))
 
 
-def blocks(vectors: DataFrame, folder: str, block: int = BLOCK) -> DataFrame:
-    """(ein, key): missions that share telling words, in blocks of about ``block`` or fewer.
+def in_order(vectors: DataFrame) -> DataFrame:
+    """(key, ein, word, weight): each mission under several orders of its telling words.
 
-    A word that too many missions hold is joined by a second and a third one. Whatever is still too large
-    is also dealt into parts at random; its members share their words, so each part has near neighbours.
+    A key names the telling words from some word on, the rarest first, also with the one after that word left
+    out. So missions that are alike stand close together under some key, even where one has a word of its own.
+    The number of keys has a bound that does not depend on how many missions share a word.
     """
-    telling = F.array_sort(F.transform(F.slice("words", 1, TELLING_WORDS), lambda w: w.word))
-    grown = vectors.select("ein", telling.alias("rest"), F.array().cast("array<string>").alias("key"))
-    out = None
-    for size in range(1, MOST_SHARED + 1):
-        grown = stage(grown.select("ein", "key", "rest", F.posexplode("rest").alias("at", "word")).select(
-            "ein", F.concat("key", F.array("word")).alias("key"), F.expr("slice(rest, at + 2, size(rest))").alias("rest")),
-            f"{folder}/keys{size}")
-        sizes = grown.groupBy("key").agg(F.count("*").alias("members"))
-        large = sizes.where(F.col("members") > block).withColumn("uses", F.col("members"))
-        counted = join_by_use(grown, large, "key", grown.count(), "left")
-        part = F.when(F.col("members").isNotNull(), F.pmod(F.xxhash64("ein", F.lit(size)), F.ceil(F.col("members") / block)))
-        found = counted.select("ein", "key", F.coalesce(part, F.lit(0)).alias("part"))
-        out = found if out is None else out.unionByName(found)
-        grown = counted.where("members is not null").select("ein", "key", "rest")
-    return out
+    telling = F.transform(F.array_sort(F.transform(F.slice("words", 1, TELLING_WORDS), lambda w: F.struct(w.n, w.word))), lambda w: w.word)
+    rest = lambda start: F.slice("telling", start, TELLING_WORDS)
+    both = lambda at: F.array(rest(at), F.concat(F.slice("telling", at, 1), rest(at + 2)))
+    keys = F.transform(F.flatten(F.transform(F.sequence(F.lit(1), F.size("telling")), both)), lambda k: F.array_join(k, " "))
+    return vectors.withColumn("telling", telling).select(
+        F.explode(F.array_distinct(keys)).alias("key"), "ein", F.col("words.word").alias("word"), F.col("words.weight").alias("weight"))
 
 
 def nearest(count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A function that finds the most similar others for each mission of a block."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("ein")
         size = len(rows)
         if size < 2:
-            return pd.DataFrame({"ein": [], "neighbour": [], "similarity": []}).astype({"ein": str, "neighbour": str})
+            return pd.DataFrame({"ein": [], "neighbours": [], "similarities": []}, dtype=object)
         owner = np.repeat(np.arange(size), rows["word"].map(len))
         column, _ = pd.factorize(np.concatenate(rows["word"].to_numpy()))
         weight = np.concatenate(rows["weight"].to_numpy())
@@ -79,8 +72,27 @@ def nearest(count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         np.fill_diagonal(alike, -1)
         best = np.argpartition(-alike, min(count, size - 1) - 1, axis=1)[:, :count]
         ein = rows["ein"].to_numpy()
-        return pd.DataFrame({"ein": np.repeat(ein, best.shape[1]), "neighbour": ein[best.ravel()],
-                             "similarity": np.minimum(np.take_along_axis(alike, best, 1).ravel(), 1.0)})
+        return pd.DataFrame({"ein": ein, "neighbours": list(ein[best]),
+                             "similarities": list(np.minimum(np.take_along_axis(alike, best, 1), 1.0))})
+
+    return run
+
+
+def compare_blocks(compare: Callable[[pd.DataFrame], pd.DataFrame],
+                   block: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that cuts sorted missions into blocks and gives each of them to ``compare``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = None
+        for batch in batches:
+            rows = batch if rows is None else pd.concat([rows, batch])
+            while len(rows) >= 2 * block:
+                yield compare(rows[:block])
+                rows = rows[block:]
+        if rows is not None:
+            middle = len(rows) // 2 if len(rows) > block else len(rows)
+            yield compare(rows[:middle])
+            yield compare(rows[middle:])
 
     return run
 
@@ -88,13 +100,15 @@ def nearest(count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 def similar_texts(texts: DataFrame, folder: str, count: int = NEIGHBOURS, block: int = BLOCK) -> DataFrame:
     """For each ``ein`` the others whose ``tokens`` are most alike, by the cosine of their word weights.
 
-    Only missions that share a telling word are compared, so a few of the exact neighbours may be missed.
+    Only missions that stand close together in an order of telling words are compared, so a few of the exact
+    neighbours may be missed.
     """
     vectors = stage(weigh_words(texts), f"{folder}/vectors")
-    slim = vectors.select("ein", F.col("words.word").alias("word"), F.col("words.weight").alias("weight"))
-    members = blocks(vectors, folder, block).join(slim, "ein")
-    found = members.groupBy("key", "part").applyInPandas(nearest(count), MATCHES).where("similarity > 0")
-    once = found.groupBy("ein", "neighbour").agg(F.max("similarity").alias("similarity"))
+    parts = vectors.count() * 2 * TELLING_WORDS // (block * BLOCKS_IN_TASK) + 1
+    ordered = in_order(vectors).repartitionByRange(parts, "key", "ein").sortWithinPartitions("key", "ein")
+    found = ordered.select("ein", "word", "weight").mapInPandas(compare_blocks(nearest(count), block), MATCHES).repartition("ein")
+    pairs = found.select("ein", F.inline(F.arrays_zip(F.col("neighbours").alias("neighbour"), F.col("similarities").alias("similarity"))))
+    once = pairs.where("similarity > 0").groupBy("ein", "neighbour").agg(F.max("similarity").alias("similarity"))
     rank = F.row_number().over(Window.partitionBy("ein").orderBy(F.desc("similarity"), "neighbour"))
     return once.withColumn("rank", rank).where(F.col("rank") <= count).select("ein", "rank", "neighbour", "similarity")
 

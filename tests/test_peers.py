@@ -61,3 +61,12 @@ def test_few_missions(spark, tmp_path):
     schema = "ein string, tokens array<string>"
     assert peers.similar_texts(spark.createDataFrame([], schema), str(tmp_path / "a")).count() == 0
     assert peers.similar_texts(spark.createDataFrame([("1", ["a"])], schema), str(tmp_path / "b")).count() == 0
+
+
+def test_common_words_add_no_comparisons(spark, tmp_path):
+    # missions made up for the test, from so few words that thousands share each pair of them
+    random.seed(43)
+    texts = [(str(i), [f"w{w}" for w in random.sample(range(20), 9)]) for i in range(3000)]
+    vectors = peers.weigh_words(spark.createDataFrame(texts, "ein string, tokens array<string>"))
+    places = [r["count"] for r in peers.in_order(vectors).groupBy("ein").count().collect()]
+    assert len(places) == 3000 and max(places) < 2 * peers.TELLING_WORDS
