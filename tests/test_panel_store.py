@@ -39,3 +39,10 @@ def test_maintained_panel_equals_a_refresh(spark, small_dir, tmp_path):
     want = rows(refresh.refresh_panel(spark, small_dir))
     assert rows(refresh.maintain_panel(spark, small_dir, store)) == want
     assert rows(refresh.maintain_panel(spark, small_dir, store)) == want
+
+
+def test_updates_write_only_new_filings(spark, small_dir, tmp_path):
+    store, filings = str(tmp_path / "store"), clean.drop_placeholders(tables.filings(spark, small_dir)).dropDuplicates(["index_year", "index_pos"])
+    panel_store.update(filings.where("index_year % 2 = 0"), store, 4)
+    panel_store.update(filings, store, 4)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{store}/filings").count() == filings.count()
