@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingframe.catalog import Catalog
-from filingframe.operators import clean, extract
+from filingframe.operators import clean
 from filingframe.plans import ingest
 from filingframe.plans.panel import catalog
 from filingframe.plans.stored import grouped
@@ -67,9 +67,7 @@ def load_landed_files(spark: SparkSession, index_folder: str, document_folder: s
     if previous:
         settled = spark.read.parquet(previous).where(F.col("status") != ingest.STATUS_MISSING)
         open_records = open_records.join(settled.select(*POSITION), POSITION, "left_anti")
-    needed = landed.document_files(spark, document_folder).join(open_records.select("url"), "url", "left_semi")
-    parsed = extract.parse_documents(needed, cat).dropDuplicates(["url"])
-    rows = ingest.typed_filings(documents.join_by_url(open_records, parsed), cat)
+    rows = ingest.typed_records(landed.attach_documents(open_records, document_folder), cat)
     return stage(rows.unionByName(settled) if previous else rows, target)
 
 
