@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingframe.catalog import OFFICER_COLUMNS, Catalog
+from filingframe.functions.hashing import uniform
 from filingframe.functions.numeric import clipped_ratio, signed_log
 from filingframe.operators.sampling import DEFAULT_SEED
 from filingframe.plans import datasets, evaluate
-from filingframe.plans.panel import (BASELINE_PAIRS, NUMERIC_COLUMNS, RATIO_COLUMNS, baseline_ratio_columns, catalog,
-                                     clipped_sql, panel, with_consensus_year)
+from filingframe.plans.panel import (BASELINE_PAIRS, NUMERIC_COLUMNS, RATIO_COLUMNS, catalog, clipped_sql, panel,
+                                     with_consensus_year)
 from filingframe.plans.sql import clean_panel_cte
 from filingframe.session import run_folder, stage
 
@@ -27,20 +30,26 @@ def yearly_growth(panel_df: DataFrame, cat: Catalog) -> DataFrame:
 
     Growth is the change of a measure's signed log, and null where the organization has no
     filing for exactly the next year. An organization has one row for each tax year, so both
-    windows by organization are short and share one shuffle.
+    windows by organization are short and share one shuffle. They carry a few arrays, which is
+    much faster than a column for each amount.
     """
+    parts, totals = zip(*cat.ratio_pairs(), *BASELINE_PAIRS)
+    packed = panel_df.select(
+        "ein", "tax_year", "founded_year", *MEASURES.values(),
+        F.transform(_doubles(cat.numeric_keys()), signed_log).alias("logs"),
+        F.zip_with(_doubles(parts), _doubles(totals), clipped_ratio).alias("ratios"),
+        F.array(*cat.flag_keys()).alias("flags"), F.array(*cat.keys_of("float")).alias("percents"),
+        F.array(*OFFICER_COLUMNS).alias("officers"))
     following = F.lead(F.struct("tax_year", *MEASURES.values())).over(Window.partitionBy("ein").orderBy("tax_year"))
-    rows = with_consensus_year(panel_df, "founded_year").withColumn("following", following)
+    rows = with_consensus_year(packed, "founded_year").withColumn("following", following)
     adjacent = F.col("following.tax_year").cast("bigint") == F.col("tax_year").cast("bigint") + 1
     growth = [F.when(adjacent, signed_log(F.col(f"following.{column}")) - signed_log(F.col(column))).alias(f"{name}_growth")
               for name, column in MEASURES.items()]
-    shares = [clipped_ratio(F.col(part), F.col(total)) for part, total in cat.ratio_pairs()]
-    return rows.select(
-        "ein", "tax_year", *growth, "founded_year",
-        F.array(*[signed_log(F.col(k)) for k in cat.numeric_keys()]).alias("logs"),
-        F.array(*shares, *baseline_ratio_columns()).alias("ratios"),
-        F.array(*cat.flag_keys()).alias("flags"), F.array(*cat.keys_of("float")).alias("percents"),
-        F.array(*OFFICER_COLUMNS).alias("officers"))
+    return rows.select("ein", "tax_year", *growth, "founded_year", "logs", "ratios", "flags", "percents", "officers")
+
+
+def _doubles(columns: Sequence[str]) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in columns])
 
 
 def growth_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +73,19 @@ LEFT JOIN logs b ON b.ein = p.ein AND b.tax_year = p.tax_year + 1
 
 
 def split_organizations(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Adds ``part``: 'test' for all rows of a fifth of the organizations with known growth, or 'train'."""
+    """Adds ``part``: 'test' for all rows of a fifth of the organizations with known growth, or 'train'.
+
+    The test organizations are the first ones in a random order, so the last of them tells
+    the part of every row, and no row has to move. Organizations without known growth get a part too.
+    """
     known = F.coalesce(*[F.col(f"{name}_growth") for name in MEASURES]).isNotNull()
     parts = datasets.assign_split(rows.where(known).select("ein").distinct(), datasets.TEST_SHARE, 0.0, "ein", seed)
-    return rows.join(parts.withColumnRenamed("split", "part"), "ein", "left")
+    place = F.struct(uniform(seed, "ein").alias("u"), F.col("ein").alias("ein"))
+    last = parts.where("split = 'test'").agg(F.max(place)).first()[0]
+    if last is None:
+        return rows.withColumn("part", F.lit("train"))
+    tested = place <= F.struct(F.lit(last.u).alias("u"), F.lit(last.ein).alias("ein"))
+    return rows.withColumn("part", F.when(tested, "test").otherwise("train"))
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -84,8 +102,9 @@ def growth_forecast_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     models as ``models/<measure>``, the forecasts and the test metrics of each measure.
     """
     folder = folder or run_folder(spark, "growth_forecast")
-    rows = stage(growth_dataset(spark, data_dir), f"{folder}/growth")
-    rows = stage(with_features(split_organizations(rows, seed)), f"{folder}/rows")
+    known = with_features(growth_dataset(spark, data_dir))
+    rows = stage(known.select("ein", "tax_year", *[f"{name}_growth" for name in MEASURES], "features"), f"{folder}/rows")
+    rows = split_organizations(rows, seed)
     for name in MEASURES:
         learner = RandomForestRegressor(featuresCol="features", labelCol=f"{name}_growth", predictionCol=f"{name}_predicted",
                                numTrees=TREES, maxDepth=DEPTH, seed=seed)

@@ -60,6 +60,17 @@ def test_growth_needs_the_very_next_year(spark, small_dir):
     assert [r.net_assets_growth and round(r.net_assets_growth, 6) for r in got] == [4.60517, None, None]
 
 
+def test_growth_split_leaves_rows_where_they_are(spark):
+    # made-up growth: organizations 0 to 10 have some, 11 to 16 none
+    rows = spark.range(170).selectExpr("cast(id % 17 as string) AS ein", *[
+        f"IF(id % 17 < 11, 0.5D, null) AS {name}_growth" for name in growth.MEASURES])
+    split = growth.split_organizations(rows)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    parts = {(r.ein, r.part) for r in split.where("net_assets_growth is not null").collect()}
+    assert len(parts) == 11 and sum(part == "test" for _, part in parts) == 3
+    assert {r.part for r in growth.split_organizations(rows.where("net_assets_growth is null")).collect()} == {"train"}
+
+
 def test_growth_forecasts(spark, mid_dir, tmp_path):
     got = growth.growth_forecast_job(spark, mid_dir, folder=str(tmp_path / "run")).cache()
     assert got.where("predicted is null").count() == 0
